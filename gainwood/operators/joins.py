@@ -1,0 +1,19 @@
+"""Join helpers that broadcast a side only behind a counted size bound."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Tables at or under this many rows are broadcast.
+SMALL_TABLE_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, limit: int = SMALL_TABLE_ROWS) -> DataFrame:
+    """Count ``df`` and mark it for broadcast only when it holds at most ``limit`` rows.
+
+    Above the bound the join is left to the planner: a shuffle join whose
+    skewed partitions adaptive execution splits.
+    """
+    n = df.count()
+    return F.broadcast(df) if n <= limit else df
