@@ -190,6 +190,19 @@ def table_scores(
     return out.drop(ALL) if not group_cols else out
 
 
+def count_table_scores(counts: DataFrame, n_features: int, group_cols: Sequence[str] = ()) -> DataFrame:
+    """``split_scores`` straight from a count table ``(*group_cols, feature, position, value, label, n)``.
+
+    The table must hold every feature for every row counted (NULL values
+    included), as ``feature_label_counts`` makes it; a running count table
+    kept by a stream qualifies, so scores can be recomputed without rows.
+    """
+    base, keys = _with_all(counts, group_cols)
+    nodes = node_summary(node_label_counts(base, keys, F.lit(n_features)), keys)
+    out = split_scores(base, nodes, keys, ["feature", "position"])
+    return out.drop(ALL) if not group_cols else out
+
+
 def class_distribution(df: DataFrame, label_col: str) -> DataFrame:
     """Count and share of each label; the label table has one row per class."""
     counts = df.groupBy(F.col(label_col).alias("label")).agg(F.count(F.lit(1)).alias("n"))

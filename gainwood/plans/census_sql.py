@@ -288,7 +288,7 @@ FROM ranked GROUP BY state, f
 
 
 def all_sql() -> dict[str, str]:
-    """Reference SQL keyed by the name each job is registered under."""
+    """SQL statements keyed by the name each job is registered under."""
     return {
         "class_distribution": CLASS_DISTRIBUTION_SQL,
         "label_entropy": LABEL_ENTROPY_SQL,
