@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gainwood.operators.prepare import bucketize, collect_cuts, labelled_rows, quartile_cuts, with_split
-from gainwood.sources.tables import read_table
+from gainwood.sources.tables import read_table, spread
 
 ID = "person_id"
 LABEL = "income"
@@ -54,7 +54,7 @@ def census_cuts(labelled: DataFrame) -> dict[str, tuple]:
 def prepared(df: DataFrame, id_col: str = ID, label_col: str = LABEL,
              cuts: dict[str, tuple] | None = None) -> tuple[DataFrame, dict[str, tuple]]:
     """Labelled rows, binned with cuts from all labelled rows, with a hash split column."""
-    lab = labelled_rows(df, label_col)
+    lab = spread(labelled_rows(df, label_col))
     cuts = census_cuts(lab) if cuts is None else cuts
     return with_split(bucketize(lab, cuts), id_col), cuts
 

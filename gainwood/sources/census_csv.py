@@ -24,6 +24,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gainwood.session import keep
+from gainwood.sources.tables import spread
+
 # The header line of an export file, and its fields in order.
 HEADER = (
     "id,age,workclass,fnlwgt,education,education-num,marital-status,occupation,"
@@ -145,12 +148,18 @@ def load_census_lines(lines: DataFrame, out_dir: str | None = None) -> tuple[Dat
     """Typed rows and quarantined lines; with ``out_dir``, both are written as Parquet tables.
 
     Returns ``(rows, bad_lines)``, read back from ``out_dir`` when given.
+    Lines are spread over the cluster first when the scan yields few tasks,
+    and parsed once for both outputs (the classified lines are cached for
+    the two writes, then released).
     """
-    classified = classify_lines(lines)
-    rows, bad = typed_rows(classified), quarantine(classified)
+    classified = classify_lines(spread(lines))
     if out_dir is None:
-        return rows, bad
+        return typed_rows(classified), quarantine(classified)
     spark = lines.sparkSession
-    bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    rows.write.mode("overwrite").parquet(f"{out_dir}/rows")
+    classified = keep(classified)
+    try:
+        quarantine(classified).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+        typed_rows(classified).write.mode("overwrite").parquet(f"{out_dir}/rows")
+    finally:
+        classified.unpersist()
     return spark.read.parquet(f"{out_dir}/rows"), spark.read.parquet(f"{out_dir}/quarantine")
