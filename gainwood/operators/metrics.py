@@ -111,3 +111,31 @@ def join_predictions(actual: DataFrame, predicted: DataFrame, id_col: str) -> Da
     id-keyed evaluation pairs them.
     """
     return actual.join(predicted, on=id_col, how="inner")
+
+
+def id_join_confusion(scored: DataFrame, group_cols: Sequence[str], id_col: str, actual: str, predicted: str,
+                      positive: str, negative: str) -> DataFrame:
+    """Confusion counts of the id join of actual and predicted labels, without forming its pairs.
+
+    Joining ``(id, actual)`` to ``(id, predicted)`` on the id pairs each of
+    an id's k rows with all k of its predictions, so a cell counts
+    ``a_l * p_m`` pairs per id, where ``a_l`` counts actual labels ``l`` and
+    ``p_m`` predictions ``m`` among the id's rows.  Per-id counts are
+    combined map-side, so an id on a third of all rows costs one counter,
+    not k * k rows.  Returns ``(*group_cols, tp, fp, fn, tn)``.
+    """
+    a, p = F.col(actual), F.col(predicted)
+    per_id = scored.groupBy(*group_cols, id_col).agg(
+        F.count(F.lit(1)).alias("_k"),
+        F.count_if(a == F.lit(positive)).alias("_a_pos"),
+        F.count_if(a == F.lit(negative)).alias("_a_neg"),
+        F.count_if(p == F.lit(positive)).alias("_p_pos"),
+        F.count_if(p == F.lit(negative)).alias("_p_neg"),
+    )
+    k, a_pos, a_neg, p_pos, p_neg = (F.col(c) for c in ("_k", "_a_pos", "_a_neg", "_p_pos", "_p_neg"))
+    return per_id.groupBy(*group_cols).agg(
+        F.sum(a_pos * p_pos).alias("tp"),
+        F.sum((k - a_pos) * p_pos).alias("fp"),
+        F.sum((k - a_neg) * p_neg).alias("fn"),
+        F.sum(a_neg * p_neg).alias("tn"),
+    )

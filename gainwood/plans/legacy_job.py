@@ -37,6 +37,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gainwood.operators.metrics import id_join_confusion
 from gainwood.operators.prepare import bucketize, collect_cuts, quartile_cuts
 from gainwood.operators.tree import fit_trees, walk
 from gainwood.session import cut_lineage
@@ -83,11 +84,11 @@ def read_like_legacy(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         "file_name",
         "line_no",
         "fields",
-        F.element_at("fields", ID_FIELD + 1).alias("id"),
-        _java_int(F.element_at("fields", ID_FIELD + 1), "bigint").alias("id_num"),
-        *[_java_int(F.element_at("fields", pos + 1)).alias(name)
+        F.try_element_at("fields", F.lit(ID_FIELD + 1)).alias("id"),
+        _java_int(F.try_element_at("fields", F.lit(ID_FIELD + 1)), "bigint").alias("id_num"),
+        *[_java_int(F.try_element_at("fields", F.lit(pos + 1))).alias(name)
           for name, pos in FEATURE_FIELDS if name in CUT_SOURCE],
-        F.element_at("fields", -1).alias("label"),
+        F.try_element_at("fields", F.lit(-1)).alias("label"),
     )
     readable = (F.size("fields") >= MIN_FIELDS) & F.col("id_num").isNotNull() & F.col("age").isNotNull() \
         & F.col("fnlwgt").isNotNull() & F.col("hours_per_week").isNotNull()
@@ -136,19 +137,7 @@ def legacy_train_evaluate(lines: DataFrame, max_depth: int = 7, block_bytes: int
     model = fit_trees(train, features, "label", max_depth=max_depth)
     scored = walk(model, split_rows.select("split", "id", "label", *features), ["split", "id", "label"])
 
-    per_id = scored.groupBy("split", "id").agg(
-        F.count(F.lit(1)).alias("k"),
-        F.count_if(F.col("label") == POSITIVE).alias("a_pos"),
-        F.count_if(F.col("label") == NEGATIVE).alias("a_neg"),
-        F.count_if(F.col("predicted") == POSITIVE).alias("p_pos"),
-        F.count_if(F.col("predicted") == NEGATIVE).alias("p_neg"),
-    )
-    joined = per_id.groupBy("split").agg(
-        F.sum(F.col("a_pos") * F.col("p_pos")).alias("tp"),
-        F.sum((F.col("k") - F.col("a_pos")) * F.col("p_pos")).alias("fp"),
-        F.sum((F.col("k") - F.col("a_neg")) * F.col("p_neg")).alias("fn"),
-        F.sum(F.col("a_neg") * F.col("p_neg")).alias("tn"),
-    )
+    joined = id_join_confusion(scored, ["split"], "id", "label", "predicted", POSITIVE, NEGATIVE)
     sizes = split_rows.groupBy("split").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(F.col("label") == POSITIVE).alias("n_positive"),

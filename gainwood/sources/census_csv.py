@@ -85,7 +85,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     with_fields = lines.withColumn("text", text).withColumn("fields", fields)
 
     def number_ok(name: str) -> Column:
-        v = F.trim(F.element_at("fields", HEADER_FIELDS.index(name) + 1))
+        v = F.trim(F.try_element_at("fields", F.lit(HEADER_FIELDS.index(name) + 1)))
         return v.rlike(r"^-?[0-9]+$") & v.try_cast(NUMERIC_TYPES[name]).isNotNull()
 
     first_bad = F.lit(None).cast("string")
