@@ -37,13 +37,26 @@ def value_profile(df: DataFrame, columns: Sequence[str], unknown: str = "?") ->
     )
 
 
-def approx_cardinality(df: DataFrame, columns: Sequence[str], rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct non-NULL values per column with HyperLogLog++ sketches.
-
-    One global aggregation of mergeable sketches; ``rsd`` is the relative
-    standard deviation, so 0.01 keeps the error far inside 5%.
+def approx_cardinality(df: DataFrame, columns: Sequence[str], lg_k: int = 14) -> DataFrame:
+    """Approximate distinct non-NULL values per column with mergeable HLL sketches.
+
+    One global aggregation: each task builds one sketch per column, and the
+    sketches merge on the driver side of the aggregation.  ``lg_k`` 14 gives
+    a relative standard error near 0.8%, far inside 5%.  Integer and text
+    columns are sketched as they are; other types by their text, which is
+    one-to-one for the types a table holds here (numbers, dates, timestamps).
+    Text gets a one-character prefix first, because the sketch skips empty
+    strings, and the empty string is a value of its own.
     """
-    one = df.agg(*[F.approx_count_distinct(F.col(c), rsd).alias(f"_{i}") for i, c in enumerate(columns)])
+    kinds = dict(df.dtypes)
+
+    def sketchable(c: str):
+        if kinds[c] in ("int", "bigint"):
+            return F.col(c)
+        return F.concat(F.lit("#"), F.col(c).cast("string"))
+
+    one = df.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(sketchable(c), lg_k)).alias(f"_{i}")
+                   for i, c in enumerate(columns)])
     rows = F.array(
         *[F.struct(F.lit(c).alias("feature"), F.col(f"_{i}").cast("double").alias("approx_distinct"))
           for i, c in enumerate(columns)]
