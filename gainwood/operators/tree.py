@@ -36,6 +36,7 @@ there are.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -44,11 +45,13 @@ from pyspark.sql import functions as F
 
 from gainwood.functions.expressions import xlogx
 from gainwood.operators.stats import node_summary, scores_from_sums, value_stats
-from gainwood.session import cut_lineage, remove_written, write_table
+from gainwood.session import cut_lineage, keep, remove_written, write_table
 
 # Join sides with at most this many rows are broadcast; above it the join
 # shuffles and adaptive execution splits skewed partitions.
 BROADCAST_MAX_ROWS = 200_000
+# Nodes per file of a written node table.
+NODES_PER_FILE = 500_000
 
 NODE_COLUMNS = [
     "tree_id",
@@ -184,10 +187,9 @@ def fit_trees(
     level_sizes: dict[int, int] = {}
     depth = 0
     while True:
-        decisions = cut_lineage(
-            _level_decisions(frontier, feats, depths, leaf_sizes, ratios), "tree-level"
-        )
-        written.append(decisions)
+        # A level's decisions are one row per node: small, cached rather than
+        # written, and recomputable from the written frontier if a block is lost.
+        decisions = keep(_level_decisions(frontier, feats, depths, leaf_sizes, ratios))
         levels.append(decisions)
         tally = decisions.agg(
             F.count(F.lit(1)).alias("nodes"),
@@ -220,7 +222,11 @@ def fit_trees(
     all_nodes = levels[0]
     for lv in levels[1:]:
         all_nodes = all_nodes.unionByName(lv)
-    all_nodes = cut_lineage(all_nodes.select(*NODE_COLUMNS), "tree-nodes")
+    # one output file per NODES_PER_FILE nodes instead of one per cached partition of every level
+    n_files = max(1, math.ceil(sum(level_sizes.values()) / NODES_PER_FILE))
+    all_nodes = cut_lineage(all_nodes.select(*NODE_COLUMNS).coalesce(n_files), "tree-nodes")
+    for lv in levels:
+        lv.unpersist()
     for w in written:
         remove_written(spark, w)
     return TreeModel(all_nodes, feats, label_col, max(depths.values()), level_sizes)
