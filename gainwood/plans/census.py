@@ -489,3 +489,42 @@ def new_responses_state_outlook(spark: SparkSession, base_dir: str) -> DataFrame
         F.count(F.lit(1)).alias("n_responses"),
         F.count_if(F.col("predicted") == F.lit(POSITIVE)).alias("n_positive"),
     ).withColumn("positive_share", F.col("n_positive") / F.col("n_responses"))
+
+
+# ---------------------------------------------------------------------------
+# model reports
+
+
+def forest_tree_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each forest tree scored on its own: its features and its metrics per split.
+
+    Every labelled row walks all nine trees in one pass; the counts are one
+    aggregation keyed by tree and split.
+    """
+    prep, model = forest_model(spark, base_dir)
+    walked = walk(model, prep.select("split", F.col(LABEL).alias("actual"), *FEATURES), ["split", "actual"])
+    metrics = split_metrics(walked, "split", "actual", "predicted", POSITIVE, NEGATIVE, group_cols=["tree_id"])
+    subsets = model.feature_table().groupBy("tree_id").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("position", "feature"))), lambda s: s["feature"])
+        .alias("features")
+    )
+    return metrics.join(F.broadcast(subsets), "tree_id").select(
+        "tree_id", "features", "split", "tp", "fp", "fn", "tn", "precision", "recall", "accuracy", "f1"
+    )
+
+
+def tree_depth_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per depth of the census tree: nodes, leaves, pure leaves and training rows at leaves."""
+    _, model = tree_model(spark, base_dir)
+    return depth_profile(model)
+
+
+def depth_profile(model: TreeModel) -> DataFrame:
+    leaf = F.col("split_feature").isNull()
+    return model.nodes.groupBy("tree_id", "depth").agg(
+        F.count(F.lit(1)).alias("n_nodes"),
+        F.count_if(leaf).alias("n_leaves"),
+        F.count_if(leaf & (F.size(F.map_keys("label_counts")) == 1)).alias("n_pure_leaves"),
+        F.coalesce(F.sum(F.when(leaf, F.col("n_rows"))), F.lit(0)).cast("bigint").alias("n_leaf_rows"),
+        F.sum("n_rows").alias("n_rows"),
+    )

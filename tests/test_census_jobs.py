@@ -169,3 +169,26 @@ def test_export_lines_parse_as_the_rules_say(spark, small):
     got_bad = {r["line_id"] for r in classified.where("kind = 'bad'").select("line_id").collect()}
     assert got_good == want_good
     assert got_bad == want_bad
+
+
+def test_forest_trees_equal_single_fits(spark, small):
+    from gainwood.operators.forest import fit_forest
+    from gainwood.operators.tree import fit_trees
+    from gainwood.plans.census import depth_profile
+
+    prep, _ = prepared_respondents(spark, small)
+    train = prep.where(F.col("split") == "train")
+    forest = fit_forest(train, FEATURES, LABEL, n_trees=3, features_per_tree=3, max_depth=5)
+    cols = ["path", "depth", "split_feature", "gain_ratio", "n_rows", "prediction"]
+    for t in (1, 3):
+        alone = fit_trees(train, forest.features[t], LABEL, max_depth=5).node_table()
+        mine = forest.node_table().where(F.col("tree_id") == t)
+        assert sorted(map(tuple, mine.select(cols).collect()), key=repr) == sorted(
+            map(tuple, alone.select(cols).collect()), key=repr)
+    prof = {r["depth"]: r for r in depth_profile(forest).where("tree_id = 1").collect()}
+    nodes = forest.node_table().where("tree_id = 1").collect()
+    for d, r in prof.items():
+        at = [n for n in nodes if n["depth"] == d]
+        assert r["n_nodes"] == len(at)
+        assert r["n_leaves"] == sum(n["split_feature"] is None for n in at)
+        assert r["n_rows"] == sum(n["n_rows"] for n in at)
