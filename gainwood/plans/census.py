@@ -472,18 +472,19 @@ def new_responses_batch_score(spark: SparkSession, base_dir: str) -> DataFrame:
     """One prediction per distinct response id, written as a table."""
     prep, cuts = prepared_respondents(spark, base_dir)
     model = fit_census_tree(prep)
-    # repeated rows of a response are identical copies: keep one before scoring
-    responses = read_table(spark, base_dir, "new_responses").dropDuplicates(["response_id"])
+    # repeated rows of a response are identical copies, so they score alike: score every
+    # row where it lies and de-duplicate the narrow scored rows, not the wide input
+    responses = read_table(spark, base_dir, "new_responses")
     scored = score_responses(model, responses, cuts).select("response_id", "predicted")
-    return write_table(scored, output_dir(spark, "response-scores"))
+    return write_table(scored.dropDuplicates(["response_id"]), output_dir(spark, "response-scores"))
 
 
 def new_responses_state_outlook(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of new responses predicted above 50K per state."""
     prep, cuts = prepared_respondents(spark, base_dir)
     model = fit_census_tree(prep)
-    responses = read_table(spark, base_dir, "new_responses").dropDuplicates(["response_id"])
-    scored = score_responses(model, responses, cuts, ("response_id", "tract_id"))
+    responses = read_table(spark, base_dir, "new_responses")
+    scored = score_responses(model, responses, cuts, ("response_id", "tract_id")).dropDuplicates(["response_id"])
     located = with_state(scored, broadcast_if_small(tracts(spark, base_dir)))
     return located.groupBy("state").agg(
         F.count(F.lit(1)).alias("n_responses"),
