@@ -75,6 +75,7 @@ def exact_quantiles(
         F.lit(None).cast("double").alias("hi"),
     )
     targets = keep(targets)
+    cached = [counts, targets]
 
     def in_range(values: DataFrame, t: DataFrame) -> DataFrame:
         """Values of each group lying in each of its targets' current [lo, hi] ranges."""
@@ -115,6 +116,7 @@ def exact_quantiles(
             .where(F.col("value") < F.col("new_lo"))
             .groupBy(*keys, "p").agg(F.sum("cnt").alias("below"))
         )
+        old_targets = targets
         targets = keep(
             new_t.join(below, on=[*keys, "p"], how="left").select(
                 *keys, "n", "p",
@@ -123,12 +125,19 @@ def exact_quantiles(
             )
         )
         targets.count()
+        cached.append(targets)
+        old_targets.unpersist()
 
     w = Window.partitionBy(*keys, "p").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
     ranked = candidates.withColumn("upto", F.sum("cnt").over(w))
     picked = ranked.where(
         (F.col("rank") >= F.col("upto") - F.col("cnt")) & (F.col("rank") < F.col("upto"))
     ).select(*keys, "n", "p", "value")
+    # the answer is one row per group, column and probability: keep it, release the rest
+    picked = keep(picked)
+    picked.count()
+    for c in cached:
+        c.unpersist()
     return picked
 
 
