@@ -42,7 +42,7 @@ def approx_cardinality(df: DataFrame, columns: Sequence[str], lg_k: int = 14) ->
     """Approximate distinct non-NULL values per column with mergeable HLL sketches.
 
     One global aggregation: each task builds one sketch per column, and the
-    sketches merge on the driver side of the aggregation.  ``lg_k`` 14 gives
+    sketches merge in the final step of the aggregation.  ``lg_k`` 14 gives
     a relative standard error near 0.8%, far inside 5%.  Integer and text
     columns are sketched as they are; other types by their text, which is
     one-to-one for the types a table holds here (numbers, dates, timestamps).

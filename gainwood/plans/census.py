@@ -32,6 +32,7 @@ from gainwood.operators.profile import (
     repeated_ids,
     value_profile,
 )
+from gainwood.operators.sweeps import depth_sweep, min_leaf_sweep
 from gainwood.operators.tree import TreeModel, fit_trees, walk
 from gainwood.session import output_dir, write_table
 from gainwood.sources.census import (
@@ -379,21 +380,25 @@ LEAF_SWEEP = [1, 10, 100, 1000]
 
 
 def depth_sweep_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Metrics of the census tree at every max_depth 0..7; all eight trees share each pass."""
+    """Metrics of the census tree at every max_depth 0..7.
+
+    One depth-7 fit; the shallower trees are read off its node table, and all
+    eight are scored in one walk.
+    """
     prep, _ = prepared_respondents(spark, base_dir)
-    train = prep.where(F.col("split") == "train")
-    feats = {d: FEATURES for d in DEPTH_SWEEP}
-    model = fit_trees(train, feats, LABEL, max_depth={d: d for d in DEPTH_SWEEP})
-    return _sweep_metrics(model, prep, "max_depth")
+    base = fit_census_tree(prep, max_depth=max(DEPTH_SWEEP))
+    return _sweep_metrics(depth_sweep(base, DEPTH_SWEEP), prep, "max_depth")
 
 
 def min_leaf_sweep_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Metrics of the depth-7 tree for minimum leaf sizes 1, 10, 100 and 1000, fitted together."""
+    """Metrics of the depth-7 tree for minimum leaf sizes 1, 10, 100 and 1000.
+
+    One fit with leaf size 1; each larger size prunes it where a split's
+    smallest child is under the size, and all four are scored in one walk.
+    """
     prep, _ = prepared_respondents(spark, base_dir)
-    train = prep.where(F.col("split") == "train")
-    feats = {m: FEATURES for m in LEAF_SWEEP}
-    model = fit_trees(train, feats, LABEL, max_depth=TREE_DEPTH, min_samples_leaf={m: m for m in LEAF_SWEEP})
-    return _sweep_metrics(model, prep, "min_samples_leaf")
+    base = fit_census_tree(prep, max_depth=TREE_DEPTH, min_samples_leaf=1)
+    return _sweep_metrics(min_leaf_sweep(base, LEAF_SWEEP), prep, "min_samples_leaf")
 
 
 def _sweep_metrics(model: TreeModel, prep: DataFrame, param: str) -> DataFrame:
