@@ -27,7 +27,7 @@ def embedding_class_tree(spark: SparkSession, base_dir: str) -> DataFrame:
     wide = emb.select(
         "vec_id",
         F.col("label").cast("string").alias("label"),
-        *[F.element_at("embedding", i + 1).alias(n) for i, n in enumerate(names)],
+        *[F.try_element_at("embedding", F.lit(i + 1)).alias(n) for i, n in enumerate(names)],
     )
     return tree_train_accuracy(wide, "vec_id", names, names, "label")
 
