@@ -9,8 +9,8 @@ plans, so tests can compare the two.
 from __future__ import annotations
 
 # Labelled rows, exact nearest-rank quartile cuts of the binned columns over
-# them, the binned table and its count table.
-_BINNED_LABELLED = """
+# them, and the binned table.
+_BINNED = """
 WITH lab AS (
   SELECT * FROM respondents WHERE income IS NOT NULL AND income <> ''
 ),
@@ -45,7 +45,11 @@ binned AS (
   LEFT JOIN (SELECT * FROM cuts WHERE f = 'age') a ON TRUE
   LEFT JOIN (SELECT * FROM cuts WHERE f = 'fnlwgt') w ON TRUE
   LEFT JOIN (SELECT * FROM cuts WHERE f = 'hours_per_week') h ON TRUE
-),
+)
+"""
+
+# The count table and scores over the binned labelled rows.
+_BINNED_LABELLED = _BINNED + """,
 long AS (
   SELECT 'age' AS feature, 0 AS position, b_age AS value, income AS label FROM binned
   UNION ALL SELECT 'workclass', 1, workclass, income FROM binned
@@ -215,6 +219,56 @@ SELECT feature, gain_ratio, cond_entropy FROM scores
 ORDER BY round(gain_ratio, 12) DESC, round(cond_entropy, 12) DESC, position LIMIT 1
 """
 
+GAIN_RATIO_BY_STATE_SQL = _BINNED + """,
+located AS (
+  SELECT t.state, b.* FROM binned b LEFT JOIN tracts t ON b.tract_id = t.tract_id
+),
+long AS (
+  SELECT state, 'age' AS feature, 0 AS position, b_age AS value, income AS label FROM located
+  UNION ALL SELECT state, 'workclass', 1, workclass, income FROM located
+  UNION ALL SELECT state, 'fnlwgt', 2, b_fnlwgt, income FROM located
+  UNION ALL SELECT state, 'education', 3, education, income FROM located
+  UNION ALL SELECT state, 'marital_status', 4, marital_status, income FROM located
+  UNION ALL SELECT state, 'occupation', 5, occupation, income FROM located
+  UNION ALL SELECT state, 'relationship', 6, relationship, income FROM located
+  UNION ALL SELECT state, 'race', 7, race, income FROM located
+  UNION ALL SELECT state, 'sex', 8, sex, income FROM located
+  UNION ALL SELECT state, 'hours_per_week', 9, b_hours, income FROM located
+  UNION ALL SELECT state, 'native_country', 10, native_country, income FROM located
+),
+counts AS (
+  SELECT state, feature, position, value, label, count(*) AS n FROM long GROUP BY ALL
+),
+tot AS (SELECT state, count(*) AS big_n FROM located GROUP BY state),
+h AS (
+  SELECT state, -sum(p * ln(p)) AS label_h FROM (
+    SELECT l.state, count(*)::DOUBLE / any_value(t.big_n) AS p
+    FROM located l JOIN tot t ON l.state IS NOT DISTINCT FROM t.state GROUP BY l.state, l.income)
+  GROUP BY state
+),
+value_entropy AS (
+  SELECT state, feature, position, value, n_v,
+         -sum((n::DOUBLE / n_v) * ln(n::DOUBLE / n_v)) AS ent
+  FROM (SELECT c.*, sum(n) OVER (PARTITION BY state, feature, value) AS n_v FROM counts c)
+  GROUP BY state, feature, position, value, n_v
+),
+feature_scores AS (
+  SELECT v.state, feature, position,
+         sum(n_v::DOUBLE / big_n * ent) AS cond_entropy,
+         -sum((n_v::DOUBLE / big_n) * ln(n_v::DOUBLE / big_n)) + 0.0 AS split_info
+  FROM value_entropy v JOIN tot t ON v.state IS NOT DISTINCT FROM t.state GROUP BY v.state, feature, position
+),
+scores AS (
+  SELECT f.state, feature, position, cond_entropy, greatest(label_h - cond_entropy, 0.0) AS gain, split_info,
+         CASE WHEN split_info = 0 THEN 0.0 ELSE greatest(label_h - cond_entropy, 0.0) / split_info END AS gain_ratio
+  FROM feature_scores f JOIN h ON f.state IS NOT DISTINCT FROM h.state
+)
+SELECT state, feature, cond_entropy, gain, split_info, gain_ratio,
+       CAST(row_number() OVER (PARTITION BY state ORDER BY round(gain_ratio, 12) DESC,
+                                                       round(cond_entropy, 12) DESC, position) AS INTEGER) AS rank
+FROM scores
+"""
+
 TRACT_LABEL_ENTROPY_SQL = """
 WITH c AS (
   SELECT tract_id, income, count(*) AS n FROM respondents
@@ -314,4 +368,5 @@ def all_sql() -> dict[str, str]:
         "duplicate_person_report": DUPLICATE_PERSON_REPORT_SQL,
         "feature_value_profile": FEATURE_VALUE_PROFILE_SQL,
         "quartile_cuts_by_state": QUARTILE_CUTS_BY_STATE_SQL,
+        "gain_ratio_by_state": GAIN_RATIO_BY_STATE_SQL,
     }
