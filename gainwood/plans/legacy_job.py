@@ -125,7 +125,8 @@ def legacy_train_evaluate(lines: DataFrame, max_depth: int = 7, block_bytes: int
     )
     binned = bucketize(typed, cuts)
     # per-partition random draws in file order, over as many partitions as a text read makes
-    size = rows.agg(F.sum(F.aggregate("fields", F.lit(0), lambda acc, f: acc + F.length(f) + 1))).first()[0] or 0
+    # bytes of the whole text, every line and its line break, as a text read splits it
+    size = lines.agg(F.sum(F.octet_length("line") + 1)).first()[0] or 0
     n_parts = max(2, math.ceil(size / block_bytes))
     ordered = binned.repartitionByRange(n_parts, "file_name", "line_no").sortWithinPartitions("file_name", "line_no")
     draw = F.rand(SPLIT_SEED)
