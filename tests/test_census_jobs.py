@@ -13,7 +13,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from gainwood.operators.tree import walk
-from gainwood.plans import census, census_sql
+from gainwood.plans import census, census_lines_sql, census_sql
+from gainwood.plans import census_lines as line_jobs
 from gainwood.plans.census_lines import census_lines
 from gainwood.sources.census import FEATURES, LABEL, prepared_respondents
 from gainwood.sources.census_csv import HEADER, NUMERIC_TYPES, classify_lines, typed_rows
@@ -49,6 +50,14 @@ JOBS = {
 }
 
 
+# The export-line jobs and their SQL statements.
+LINE_JOBS = {
+    "census_csv_load": line_jobs.census_csv_load,
+    "malformed_line_report": line_jobs.malformed_line_report,
+    "extract_file_summary": line_jobs.extract_file_summary,
+}
+
+
 @pytest.fixture(scope="module")
 def small(data_dir):
     return os.path.join(data_dir, "sf0.001")
@@ -87,6 +96,14 @@ def test_job_matches_sql(spark, small, duck, name):
     assert got == want
 
 
+@pytest.mark.parametrize("name", sorted(LINE_JOBS))
+def test_line_job_matches_sql(spark, small, duck, name):
+    assert set(LINE_JOBS) == set(census_lines_sql.all_sql())
+    got = _bag(LINE_JOBS[name](spark, small).collect())
+    want = _bag(duck.execute(census_lines_sql.all_sql()[name]).fetchall())
+    assert got == want
+
+
 def test_tree_matches_brute_force_fit(spark, small):
     prep, _ = prepared_respondents(spark, small)
     train = prep.where(F.col("split") == "train").select(*FEATURES, LABEL)
