@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gainwood.operators.tree import walk
-from gainwood.plans import census, census_lines_sql, census_sql
+from gainwood.plans import census, census_lines_sql, census_sql, census_tree_sql
 from gainwood.plans import census_lines as line_jobs
 from gainwood.plans.census_lines import census_lines
 from gainwood.sources.census import FEATURES, LABEL, prepared_respondents
@@ -104,6 +104,22 @@ def test_line_job_matches_sql(spark, small, duck, name):
     assert got == want
 
 
+# The tree jobs with a SQL statement that grows the same tree in DuckDB.
+TREE_JOBS = {
+    "tree_fit": census.tree_fit,
+    "tree_feature_usage": census.tree_feature_usage,
+    "tree_depth_profile": census.tree_depth_profile,
+}
+
+
+@pytest.mark.parametrize("name", sorted(TREE_JOBS))
+def test_tree_job_matches_sql(spark, small, duck, name):
+    assert set(TREE_JOBS) == set(census_tree_sql.all_sql())
+    got = _bag(TREE_JOBS[name](spark, small).collect())
+    want = _bag(duck.execute(census_tree_sql.all_sql()[name]).fetchall())
+    assert got == want
+
+
 def test_tree_matches_brute_force_fit(spark, small):
     prep, _ = prepared_respondents(spark, small)
     train = prep.where(F.col("split") == "train").select(*FEATURES, LABEL)
