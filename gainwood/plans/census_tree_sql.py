@@ -77,7 +77,7 @@ nodes{d} AS (
   SELECT path, {d} AS depth,
          CASE WHEN split THEN [{names}][pos + 1] END AS split_feature,
          CASE WHEN split THEN ratio END AS gain_ratio,
-         n_rows, prediction, n_labels
+         n_rows, prediction, n_labels, CASE WHEN split THEN pos END AS split_pos
   FROM decided{d}
 ),
 rows{d + 1} AS (
@@ -102,12 +102,69 @@ rows0 AS (
 ),"""
     levels = ",".join(_level(d) for d in range(_MAX_DEPTH + 2))
     union = "\nUNION ALL ".join(f"SELECT * FROM nodes{d}" for d in range(_MAX_DEPTH + 2))
-    return _BINNED + base + levels + f",\ntree AS (\n{union}\n)\n"
+    label_union = "\nUNION ALL ".join(
+        f"SELECT path, {d} AS depth, label, n FROM labels{d}" for d in range(_MAX_DEPTH + 2))
+    return (_BINNED + base + levels + f",\ntree AS (\n{union}\n),\ntree_labels AS (\n{label_union}\n)\n")
 
 
-# All nodes of the depth-7 census tree: path, depth, split_feature, gain_ratio, n_rows, prediction, n_labels.
+def _walk_sql() -> str:
+    """Every labelled row walked down the tree: one join to the node and one to the child per level."""
+    vals = ", ".join(f"CAST({col} AS VARCHAR)" for _, col in _FEATURE_COLUMNS)
+    parts = [f""",
+walk0 AS (
+  SELECT person_id, received_at, tract_id, income AS actual,
+         CASE WHEN CAST('0x' || substr(md5('1:' || CAST(person_id AS VARCHAR)), 1, 8) AS BIGINT) % 100 < 80
+              THEN 'train' ELSE 'test' END AS split,
+         [{vals}] AS vals, CAST([] AS VARCHAR[]) AS cur, false AS done, false AS fell
+  FROM binned
+)"""]
+    for d in range(_MAX_DEPTH + 2):
+        parts.append(f""",
+walk{d + 1} AS (
+  SELECT w.person_id, w.received_at, w.tract_id, w.actual, w.split, w.vals,
+         CASE WHEN NOT w.done AND c.path IS NOT NULL THEN c.path ELSE w.cur END AS cur,
+         w.done OR n.split_feature IS NULL OR c.path IS NULL AS done,
+         w.fell OR (NOT w.done AND n.split_feature IS NOT NULL AND c.path IS NULL) AS fell
+  FROM walk{d} w
+  LEFT JOIN tree n ON n.path IS NOT DISTINCT FROM w.cur
+  LEFT JOIN tree c ON NOT w.done AND n.split_feature IS NOT NULL
+                  AND c.path IS NOT DISTINCT FROM list_append(w.cur, w.vals[n.split_pos + 1])
+)""")
+    last = _MAX_DEPTH + 2
+    parts.append(f""",
+walked AS (
+  SELECT w.person_id, w.received_at, w.tract_id, w.actual, w.split, w.cur, w.fell, n.prediction AS predicted
+  FROM walk{last} w JOIN tree n ON n.path IS NOT DISTINCT FROM w.cur
+)
+""")
+    return "".join(parts)
+
+
+# All nodes of the depth-7 census tree (path, depth, split_feature, gain_ratio, n_rows, prediction,
+# n_labels, split_pos) and their training label counts (path, depth, label, n).
 CENSUS_TREE_NODES = _tree_sql()
 
+# The tree, then every labelled row walked down it: walked(person_id, received_at, tract_id, actual,
+# split, cur, fell, predicted).
+CENSUS_TREE_WALK = CENSUS_TREE_NODES.rstrip() + _walk_sql()
+
+_METRICS = """
+SELECT split, tp, fp, fn, tn,
+       tp::DOUBLE / nullif(tp + fp, 0) AS precision,
+       tp::DOUBLE / nullif(tp + fn, 0) AS recall,
+       (tp + tn)::DOUBLE / nullif(tp + fp + fn + tn, 0) AS accuracy,
+       2.0 * (tp::DOUBLE / nullif(tp + fp, 0)) * (tp::DOUBLE / nullif(tp + fn, 0))
+         / nullif(tp::DOUBLE / nullif(tp + fp, 0) + tp::DOUBLE / nullif(tp + fn, 0), 0) AS f1
+FROM cells
+"""
+
+_CELLS = """
+  count(*) FILTER (WHERE actual = predicted AND actual = '>50K')::BIGINT AS tp,
+  count(*) FILTER (WHERE actual <> predicted AND predicted = '>50K')::BIGINT AS fp,
+  count(*) FILTER (WHERE actual <> predicted AND predicted = '<=50K')::BIGINT AS fn,
+  count(*) FILTER (WHERE actual = predicted AND actual = '<=50K')::BIGINT AS tn
+"""
+
 TREE_FIT_SQL = CENSUS_TREE_NODES + """
 SELECT 0 AS tree_id, path, depth, split_feature, gain_ratio, n_rows, prediction FROM tree
 """
@@ -127,9 +184,51 @@ FROM tree GROUP BY depth
 """
 
 
+TREE_REPORT_SQL = CENSUS_TREE_NODES + """
+SELECT 0 AS tree_id, l.path, l.depth, t.split_feature, l.label, l.n::BIGINT AS n, l.n::DOUBLE / t.n_rows AS prob
+FROM tree_labels l JOIN tree t ON l.path IS NOT DISTINCT FROM t.path
+"""
+
+TREE_PREDICT_SQL = CENSUS_TREE_WALK + """
+SELECT person_id, received_at, split, actual, predicted FROM walked
+"""
+
+CENSUS_TRAIN_EVALUATE_TREE_SQL = CENSUS_TREE_WALK + """,
+cells AS (
+  SELECT k.split,""" + _CELLS + """
+  FROM (VALUES ('train'), ('test')) k(split) LEFT JOIN walked w ON w.split = k.split GROUP BY k.split
+)""" + _METRICS
+
+UNSEEN_BRANCH_FALLBACKS_SQL = CENSUS_TREE_WALK + """
+SELECT 0 AS tree_id, w.cur AS path, any_value(t.split_feature) AS split_feature, count(*) AS n_rows
+FROM walked w JOIN tree t ON w.cur IS NOT DISTINCT FROM t.path
+WHERE w.split = 'test' AND w.fell GROUP BY w.cur
+"""
+
+JOIN_PREDICTIONS_SQL = CENSUS_TREE_WALK + """
+SELECT a.person_id, a.actual, p.predicted
+FROM (SELECT person_id, actual FROM walked) a JOIN (SELECT person_id, predicted FROM walked) p
+  ON a.person_id = p.person_id
+"""
+
+METRICS_BY_STATE_SQL = CENSUS_TREE_WALK + """,
+located AS (
+  SELECT t.state AS split, w.actual, w.predicted
+  FROM walked w LEFT JOIN tracts t ON w.tract_id = t.tract_id WHERE w.split = 'test'
+),
+cells AS (SELECT split,""" + _CELLS + """ FROM located GROUP BY split)
+""" + _METRICS
+
+
 def all_sql() -> dict[str, str]:
     """SQL statements keyed by the name each job is registered under."""
     return {
+        "tree_report": TREE_REPORT_SQL,
+        "tree_predict": TREE_PREDICT_SQL,
+        "census_train_evaluate_tree": CENSUS_TRAIN_EVALUATE_TREE_SQL,
+        "unseen_branch_fallbacks": UNSEEN_BRANCH_FALLBACKS_SQL,
+        "join_predictions": JOIN_PREDICTIONS_SQL,
+        "metrics_by_state": METRICS_BY_STATE_SQL,
         "tree_fit": TREE_FIT_SQL,
         "tree_feature_usage": TREE_FEATURE_USAGE_SQL,
         "tree_depth_profile": TREE_DEPTH_PROFILE_SQL,
