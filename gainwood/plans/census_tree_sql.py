@@ -107,39 +107,67 @@ rows0 AS (
     return (_BINNED + base + levels + f",\ntree AS (\n{union}\n),\ntree_labels AS (\n{label_union}\n)\n")
 
 
-def _walk_sql() -> str:
-    """Every labelled row walked down the tree: one join to the node and one to the child per level."""
+def _walk_sql(source: str = "binned", keep: tuple[str, ...] = ("person_id", "received_at", "tract_id"),
+              with_label: bool = True, name: str = "walk") -> str:
+    """Rows of ``source`` walked down the tree: one join to the node and one to the child per level.
+
+    Ends with the CTE ``<name>ed``: the ``keep`` columns (and ``actual`` and ``split`` for labelled
+    rows), ``cur`` (the node where the walk stops), ``fell`` and ``predicted``.
+    """
     vals = ", ".join(f"CAST({col} AS VARCHAR)" for _, col in _FEATURE_COLUMNS)
-    parts = [f""",
-walk0 AS (
-  SELECT person_id, received_at, tract_id, income AS actual,
+    carried = list(keep) + (["actual", "split"] if with_label else [])
+    labelled = """, income AS actual,
          CASE WHEN CAST('0x' || substr(md5('1:' || CAST(person_id AS VARCHAR)), 1, 8) AS BIGINT) % 100 < 80
-              THEN 'train' ELSE 'test' END AS split,
+              THEN 'train' ELSE 'test' END AS split""" if with_label else ""
+    w_cols = ", ".join(f"w.{c}" for c in carried)
+    parts = [f""",
+{name}0 AS (
+  SELECT {", ".join(keep)}{labelled},
          [{vals}] AS vals, CAST([] AS VARCHAR[]) AS cur, false AS done, false AS fell
-  FROM binned
+  FROM {source}
 )"""]
     for d in range(_MAX_DEPTH + 2):
         parts.append(f""",
-walk{d + 1} AS (
-  SELECT w.person_id, w.received_at, w.tract_id, w.actual, w.split, w.vals,
+{name}{d + 1} AS (
+  SELECT {w_cols}, w.vals,
          CASE WHEN NOT w.done AND c.path IS NOT NULL THEN c.path ELSE w.cur END AS cur,
          w.done OR n.split_feature IS NULL OR c.path IS NULL AS done,
          w.fell OR (NOT w.done AND n.split_feature IS NOT NULL AND c.path IS NULL) AS fell
-  FROM walk{d} w
+  FROM {name}{d} w
   LEFT JOIN tree n ON n.path IS NOT DISTINCT FROM w.cur
   LEFT JOIN tree c ON NOT w.done AND n.split_feature IS NOT NULL
                   AND c.path IS NOT DISTINCT FROM list_append(w.cur, w.vals[n.split_pos + 1])
 )""")
     last = _MAX_DEPTH + 2
     parts.append(f""",
-walked AS (
-  SELECT w.person_id, w.received_at, w.tract_id, w.actual, w.split, w.cur, w.fell, n.prediction AS predicted
-  FROM walk{last} w JOIN tree n ON n.path IS NOT DISTINCT FROM w.cur
+{name}ed AS (
+  SELECT {w_cols}, w.cur, w.fell, n.prediction AS predicted
+  FROM {name}{last} w JOIN tree n ON n.path IS NOT DISTINCT FROM w.cur
 )
 """)
     return "".join(parts)
 
 
+# New responses binned with the cuts of the labelled respondents.
+_RESPONSES_BINNED = """,
+responses_binned AS (
+  SELECT r.response_id, r.submitted_at, r.tract_id,
+    CASE WHEN r.age IS NULL THEN NULL WHEN r.age < a.q1 THEN '0' WHEN r.age < a.q2 THEN '1'
+         WHEN r.age < a.q3 THEN '2' ELSE '3' END AS b_age,
+    r.workclass,
+    CASE WHEN r.fnlwgt IS NULL THEN NULL WHEN r.fnlwgt < w.q1 THEN '0' WHEN r.fnlwgt < w.q2 THEN '1'
+         WHEN r.fnlwgt < w.q3 THEN '2' ELSE '3' END AS b_fnlwgt,
+    r.education, r.marital_status, r.occupation, r.relationship, r.race, r.sex,
+    CASE WHEN r.hours_per_week IS NULL THEN NULL WHEN r.hours_per_week < h.q1 THEN '0'
+         WHEN r.hours_per_week < h.q2 THEN '1' WHEN r.hours_per_week < h.q3 THEN '2' ELSE '3' END AS b_hours,
+    r.native_country
+  FROM new_responses r
+  LEFT JOIN (SELECT * FROM cuts WHERE f = 'age') a ON TRUE
+  LEFT JOIN (SELECT * FROM cuts WHERE f = 'fnlwgt') w ON TRUE
+  LEFT JOIN (SELECT * FROM cuts WHERE f = 'hours_per_week') h ON TRUE
+)"""
+
+
 # All nodes of the depth-7 census tree (path, depth, split_feature, gain_ratio, n_rows, prediction,
 # n_labels, split_pos) and their training label counts (path, depth, label, n).
 CENSUS_TREE_NODES = _tree_sql()
@@ -148,6 +176,12 @@ CENSUS_TREE_NODES = _tree_sql()
 # split, cur, fell, predicted).
 CENSUS_TREE_WALK = CENSUS_TREE_NODES.rstrip() + _walk_sql()
 
+# The tree, then every new response binned with the respondents' cuts and walked down it:
+# responses_walked(response_id, submitted_at, tract_id, cur, fell, predicted).
+RESPONSES_TREE_WALK = (CENSUS_TREE_NODES.rstrip() + _RESPONSES_BINNED
+                       + _walk_sql("responses_binned", ("response_id", "submitted_at", "tract_id"), False,
+                                   "responses_walk"))
+
 _METRICS = """
 SELECT split, tp, fp, fn, tn,
        tp::DOUBLE / nullif(tp + fp, 0) AS precision,
@@ -220,9 +254,23 @@ cells AS (SELECT split,""" + _CELLS + """ FROM located GROUP BY split)
 """ + _METRICS
 
 
+NEW_RESPONSES_BATCH_SCORE_SQL = RESPONSES_TREE_WALK + """
+SELECT DISTINCT response_id, predicted FROM responses_walked
+"""
+
+NEW_RESPONSES_STATE_OUTLOOK_SQL = RESPONSES_TREE_WALK + """,
+one AS (SELECT DISTINCT response_id, tract_id, predicted FROM responses_walked)
+SELECT t.state, count(*) AS n_responses, count(*) FILTER (WHERE o.predicted = '>50K') AS n_positive,
+       (count(*) FILTER (WHERE o.predicted = '>50K'))::DOUBLE / count(*) AS positive_share
+FROM one o LEFT JOIN tracts t ON o.tract_id = t.tract_id GROUP BY t.state
+"""
+
+
 def all_sql() -> dict[str, str]:
     """SQL statements keyed by the name each job is registered under."""
     return {
+        "new_responses_batch_score": NEW_RESPONSES_BATCH_SCORE_SQL,
+        "new_responses_state_outlook": NEW_RESPONSES_STATE_OUTLOOK_SQL,
         "tree_report": TREE_REPORT_SQL,
         "tree_predict": TREE_PREDICT_SQL,
         "census_train_evaluate_tree": CENSUS_TRAIN_EVALUATE_TREE_SQL,
