@@ -10,6 +10,7 @@ the rows alone, so comparing its nodes with the Spark fit checks the fit.
 
 from __future__ import annotations
 
+from gainwood.plans.census_lines_sql import CENSUS_CSV_LOAD_SQL
 from gainwood.plans.census_sql import _BINNED
 
 # Features of the census tree in tie-breaking order, with the binned table's column of each.
@@ -88,7 +89,7 @@ rows{d + 1} AS (
 )"""
 
 
-def _tree_sql() -> str:
+def _tree_sql(binned: str = _BINNED) -> str:
     vals = ", ".join(f"CAST({col} AS VARCHAR)" for _, col in _FEATURE_COLUMNS)
     base = f""",
 train AS (
@@ -104,7 +105,7 @@ rows0 AS (
     union = "\nUNION ALL ".join(f"SELECT * FROM nodes{d}" for d in range(_MAX_DEPTH + 2))
     label_union = "\nUNION ALL ".join(
         f"SELECT path, {d} AS depth, label, n FROM labels{d}" for d in range(_MAX_DEPTH + 2))
-    return (_BINNED + base + levels + f",\ntree AS (\n{union}\n),\ntree_labels AS (\n{label_union}\n)\n")
+    return (binned + base + levels + f",\ntree AS (\n{union}\n),\ntree_labels AS (\n{label_union}\n)\n")
 
 
 def _walk_sql(source: str = "binned", keep: tuple[str, ...] = ("person_id", "received_at", "tract_id"),
@@ -254,6 +255,17 @@ cells AS (SELECT split,""" + _CELLS + """ FROM located GROUP BY split)
 """ + _METRICS
 
 
+# The same tree and walk over the typed rows parsed from the export lines.
+_PARSED_BINNED = _BINNED.replace(
+    "SELECT * FROM respondents WHERE", "SELECT * FROM (" + CENSUS_CSV_LOAD_SQL + ") parsed WHERE", 1)
+PARSED_TREE_WALK = _tree_sql(_PARSED_BINNED).rstrip() + _walk_sql("binned", ("person_id",))
+
+CENSUS_CSV_TRAIN_EVALUATE_SQL = PARSED_TREE_WALK + """,
+cells AS (
+  SELECT k.split,""" + _CELLS + """
+  FROM (VALUES ('train'), ('test')) k(split) LEFT JOIN walked w ON w.split = k.split GROUP BY k.split
+)""" + _METRICS
+
 NEW_RESPONSES_BATCH_SCORE_SQL = RESPONSES_TREE_WALK + """
 SELECT DISTINCT response_id, predicted FROM responses_walked
 """
@@ -269,6 +281,7 @@ FROM one o LEFT JOIN tracts t ON o.tract_id = t.tract_id GROUP BY t.state
 def all_sql() -> dict[str, str]:
     """SQL statements keyed by the name each job is registered under."""
     return {
+        "census_csv_train_evaluate": CENSUS_CSV_TRAIN_EVALUATE_SQL,
         "new_responses_batch_score": NEW_RESPONSES_BATCH_SCORE_SQL,
         "new_responses_state_outlook": NEW_RESPONSES_STATE_OUTLOOK_SQL,
         "tree_report": TREE_REPORT_SQL,

@@ -108,6 +108,7 @@ def test_line_job_matches_sql(spark, small, duck, name):
 
 # The tree jobs with a SQL statement that grows the same tree in DuckDB.
 TREE_JOBS = {
+    "census_csv_train_evaluate": line_jobs.census_csv_train_evaluate,
     "new_responses_batch_score": census.new_responses_batch_score,
     "new_responses_state_outlook": census.new_responses_state_outlook,
     "tree_report": census.tree_report,
