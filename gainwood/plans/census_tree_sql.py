@@ -23,93 +23,96 @@ _MAX_DEPTH = 7
 _N = len(_FEATURE_COLUMNS)
 
 
-def _level(d: int) -> str:
+def _level(d: int, max_depth: int = _MAX_DEPTH, tag: str = "") -> str:
     names = ", ".join(f"'{name}'" for name, _ in _FEATURE_COLUMNS)
     return f"""
-cells{d} AS (
+cells{tag}{d} AS (
   SELECT path, pos, vals[pos + 1] AS value, label, sum(w) AS n
-  FROM (SELECT *, unnest(generate_series(0, {_N - 1})) AS pos FROM rows{d} WHERE NOT leaf)
+  FROM (SELECT *, unnest(generate_series(0, {_N - 1})) AS pos FROM rows{tag}{d} WHERE NOT leaf)
   WHERE NOT list_contains(used, pos)
   GROUP BY path, pos, vals[pos + 1], label
 ),
-labels{d} AS (
-  SELECT path, any_value(n_open) AS n_open, label, sum(w) AS n FROM rows{d} GROUP BY path, label
+labels{tag}{d} AS (
+  SELECT path, any_value(n_open) AS n_open, label, sum(w) AS n FROM rows{tag}{d} GROUP BY path, label
 ),
-summary{d} AS (
+summary{tag}{d} AS (
   SELECT path, any_value(n_open) AS n_open, sum(n) AS n_rows, count(*) AS n_labels,
          arg_min(label, row(-n, label)) AS prediction,
          greatest(ln(sum(n)) - sum(n * ln(n)) / sum(n), 0.0) AS entropy
-  FROM labels{d} GROUP BY path
+  FROM labels{tag}{d} GROUP BY path
 ),
-vs{d} AS (
+vs{tag}{d} AS (
   SELECT path, pos, value, sum(n) AS n_v, sum(n * ln(n)) AS s_vl, count(*) AS n_lab
-  FROM cells{d} GROUP BY path, pos, value
+  FROM cells{tag}{d} GROUP BY path, pos, value
 ),
-ss{d} AS (
+ss{tag}{d} AS (
   SELECT path, pos, sum(n_v * ln(n_v)) AS s_v, sum(s_vl) AS s_vl, min(n_v) AS min_branch,
          count(*) AS n_values, max(n_lab) = 1 AS pure
-  FROM vs{d} GROUP BY path, pos
+  FROM vs{tag}{d} GROUP BY path, pos
 ),
-raw{d} AS (
+raw{tag}{d} AS (
   SELECT s.path, s.pos, s.min_branch, s.pure, m.entropy,
          CASE WHEN s.pure THEN 0.0 ELSE greatest((s.s_v - s.s_vl) / m.n_rows, 0.0) END AS cond,
          CASE WHEN s.n_values = 1 THEN 0.0 ELSE greatest(ln(m.n_rows) - s.s_v / m.n_rows, 0.0) END AS split_info
-  FROM ss{d} s JOIN summary{d} m ON s.path IS NOT DISTINCT FROM m.path
+  FROM ss{tag}{d} s JOIN summary{tag}{d} m ON s.path IS NOT DISTINCT FROM m.path
 ),
-ratios{d} AS (
+ratios{tag}{d} AS (
   SELECT path, pos, min_branch, pure,
          round(cond, 12) + 0.0 AS cond,
          round(CASE WHEN split_info = 0 THEN 0.0 ELSE greatest(entropy - cond, 0.0) / split_info END, 12)
            + 0.0 AS ratio
-  FROM raw{d}
+  FROM raw{tag}{d}
 ),
-best{d} AS (
+best{tag}{d} AS (
   SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY path ORDER BY ratio DESC, cond DESC, pos) AS r FROM ratios{d})
+    SELECT *, row_number() OVER (PARTITION BY path ORDER BY ratio DESC, cond DESC, pos) AS r FROM ratios{tag}{d})
   WHERE r = 1
 ),
-decided{d} AS (
+decided{tag}{d} AS (
   SELECT m.path, m.n_open, m.n_rows, m.prediction, m.n_labels, b.pos, b.ratio, b.pure,
-         coalesce(b.min_branch >= 1 AND b.ratio > 0 AND ({d} < {_MAX_DEPTH} OR m.n_open = 1 OR b.pure), false)
+         coalesce(b.min_branch >= 1 AND b.ratio > 0 AND ({d} < {max_depth} OR m.n_open = 1 OR b.pure), false)
            AS split
-  FROM summary{d} m LEFT JOIN best{d} b ON m.path IS NOT DISTINCT FROM b.path
+  FROM summary{tag}{d} m LEFT JOIN best{tag}{d} b ON m.path IS NOT DISTINCT FROM b.path
 ),
-nodes{d} AS (
+nodes{tag}{d} AS (
   SELECT path, {d} AS depth,
          CASE WHEN split THEN [{names}][pos + 1] END AS split_feature,
          CASE WHEN split THEN ratio END AS gain_ratio,
          n_rows, prediction, n_labels, CASE WHEN split THEN pos END AS split_pos
-  FROM decided{d}
+  FROM decided{tag}{d}
 ),
-rows{d + 1} AS (
+rows{tag}{d + 1} AS (
   SELECT list_append(r.path, r.vals[x.pos + 1]) AS path, list_append(r.used, x.pos) AS used,
          (x.n_open = 1 OR x.pure) AS leaf, r.vals, r.label, r.w, x.n_open - 1 AS n_open
-  FROM rows{d} r JOIN decided{d} x ON r.path IS NOT DISTINCT FROM x.path
+  FROM rows{tag}{d} r JOIN decided{tag}{d} x ON r.path IS NOT DISTINCT FROM x.path
   WHERE x.split
 )"""
 
 
-def _tree_sql(binned: str = _BINNED) -> str:
+def _tree_sql(binned: str = _BINNED, max_depth: int = _MAX_DEPTH, tag: str = "", prefix: bool = True) -> str:
+    """CTEs growing one tree; ``tree<tag>`` holds its nodes and ``tree<tag>_labels`` their label counts."""
     vals = ", ".join(f"CAST({col} AS VARCHAR)" for _, col in _FEATURE_COLUMNS)
     base = f""",
-train AS (
+train{tag} AS (
   SELECT * FROM binned
   WHERE CAST('0x' || substr(md5('1:' || CAST(person_id AS VARCHAR)), 1, 8) AS BIGINT) % 100 < 80
 ),
-rows0 AS (
+rows{tag}0 AS (
   SELECT CAST([] AS VARCHAR[]) AS path, CAST([] AS INTEGER[]) AS used, false AS leaf,
          [{vals}] AS vals, income AS label, count(*) AS w, {_N} AS n_open
-  FROM train GROUP BY [{vals}], income
+  FROM train{tag} GROUP BY [{vals}], income
 ),"""
-    levels = ",".join(_level(d) for d in range(_MAX_DEPTH + 2))
-    union = "\nUNION ALL ".join(f"SELECT * FROM nodes{d}" for d in range(_MAX_DEPTH + 2))
+    levels = ",".join(_level(d, max_depth, tag) for d in range(max_depth + 2))
+    union = "\nUNION ALL ".join(f"SELECT * FROM nodes{tag}{d}" for d in range(max_depth + 2))
     label_union = "\nUNION ALL ".join(
-        f"SELECT path, {d} AS depth, label, n FROM labels{d}" for d in range(_MAX_DEPTH + 2))
-    return (binned + base + levels + f",\ntree AS (\n{union}\n),\ntree_labels AS (\n{label_union}\n)\n")
+        f"SELECT path, {d} AS depth, label, n FROM labels{tag}{d}" for d in range(max_depth + 2))
+    name = "tree" + tag
+    return ((binned if prefix else "") + base + levels
+            + f",\n{name} AS (\n{union}\n),\n{name}_labels AS (\n{label_union}\n)\n")
 
 
 def _walk_sql(source: str = "binned", keep: tuple[str, ...] = ("person_id", "received_at", "tract_id"),
-              with_label: bool = True, name: str = "walk") -> str:
+              with_label: bool = True, name: str = "walk", tree: str = "tree") -> str:
     """Rows of ``source`` walked down the tree: one join to the node and one to the child per level.
 
     Ends with the CTE ``<name>ed``: the ``keep`` columns (and ``actual`` and ``split`` for labelled
@@ -135,15 +138,15 @@ def _walk_sql(source: str = "binned", keep: tuple[str, ...] = ("person_id", "rec
          w.done OR n.split_feature IS NULL OR c.path IS NULL AS done,
          w.fell OR (NOT w.done AND n.split_feature IS NOT NULL AND c.path IS NULL) AS fell
   FROM {name}{d} w
-  LEFT JOIN tree n ON n.path IS NOT DISTINCT FROM w.cur
-  LEFT JOIN tree c ON NOT w.done AND n.split_feature IS NOT NULL
+  LEFT JOIN {tree} n ON n.path IS NOT DISTINCT FROM w.cur
+  LEFT JOIN {tree} c ON NOT w.done AND n.split_feature IS NOT NULL
                   AND c.path IS NOT DISTINCT FROM list_append(w.cur, w.vals[n.split_pos + 1])
 )""")
     last = _MAX_DEPTH + 2
     parts.append(f""",
 {name}ed AS (
   SELECT {w_cols}, w.cur, w.fell, n.prediction AS predicted
-  FROM {name}{last} w JOIN tree n ON n.path IS NOT DISTINCT FROM w.cur
+  FROM {name}{last} w JOIN {tree} n ON n.path IS NOT DISTINCT FROM w.cur
 )
 """)
     return "".join(parts)
@@ -278,9 +281,27 @@ FROM one o LEFT JOIN tracts t ON o.tract_id = t.tract_id GROUP BY t.state
 """
 
 
+def _depth_sweep_sql(depths=range(_MAX_DEPTH + 1)) -> str:
+    parts = [_BINNED.rstrip()]
+    for d in depths:
+        parts.append(_tree_sql(max_depth=d, tag=f"_d{d}", prefix=False).rstrip())
+        parts.append(_walk_sql("binned", ("person_id",), True, f"walk_d{d}", f"tree_d{d}").rstrip())
+    cells = "\nUNION ALL ".join(
+        f"SELECT {d} AS max_depth, (SELECT count(*) FROM tree_d{d}) AS n_nodes, k.split,"
+        + _CELLS + f" FROM (VALUES ('train'), ('test')) k(split) LEFT JOIN walk_d{d}ed w ON w.split = k.split"
+        + " GROUP BY k.split"
+        for d in depths)
+    metrics = _METRICS.replace("SELECT split,", "SELECT max_depth, n_nodes, split,")
+    return "\n".join(parts) + f",\ncells AS (\n{cells}\n)" + metrics
+
+
+DEPTH_SWEEP_METRICS_SQL = _depth_sweep_sql()
+
+
 def all_sql() -> dict[str, str]:
     """SQL statements keyed by the name each job is registered under."""
     return {
+        "depth_sweep_metrics": DEPTH_SWEEP_METRICS_SQL,
         "census_csv_train_evaluate": CENSUS_CSV_TRAIN_EVALUATE_SQL,
         "new_responses_batch_score": NEW_RESPONSES_BATCH_SCORE_SQL,
         "new_responses_state_outlook": NEW_RESPONSES_STATE_OUTLOOK_SQL,
