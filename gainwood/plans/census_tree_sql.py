@@ -23,7 +23,7 @@ _MAX_DEPTH = 7
 _N = len(_FEATURE_COLUMNS)
 
 
-def _level(d: int, max_depth: int = _MAX_DEPTH, tag: str = "") -> str:
+def _level(d: int, max_depth: int = _MAX_DEPTH, tag: str = "", min_leaf: int = 1) -> str:
     names = ", ".join(f"'{name}'" for name, _ in _FEATURE_COLUMNS)
     return f"""
 cells{tag}{d} AS (
@@ -70,7 +70,7 @@ best{tag}{d} AS (
 ),
 decided{tag}{d} AS (
   SELECT m.path, m.n_open, m.n_rows, m.prediction, m.n_labels, b.pos, b.ratio, b.pure,
-         coalesce(b.min_branch >= 1 AND b.ratio > 0 AND ({d} < {max_depth} OR m.n_open = 1 OR b.pure), false)
+         coalesce(b.min_branch >= {min_leaf} AND b.ratio > 0 AND ({d} < {max_depth} OR m.n_open = 1 OR b.pure), false)
            AS split
   FROM summary{tag}{d} m LEFT JOIN best{tag}{d} b ON m.path IS NOT DISTINCT FROM b.path
 ),
@@ -89,7 +89,8 @@ rows{tag}{d + 1} AS (
 )"""
 
 
-def _tree_sql(binned: str = _BINNED, max_depth: int = _MAX_DEPTH, tag: str = "", prefix: bool = True) -> str:
+def _tree_sql(binned: str = _BINNED, max_depth: int = _MAX_DEPTH, tag: str = "", prefix: bool = True,
+              min_leaf: int = 1) -> str:
     """CTEs growing one tree; ``tree<tag>`` holds its nodes and ``tree<tag>_labels`` their label counts."""
     vals = ", ".join(f"CAST({col} AS VARCHAR)" for _, col in _FEATURE_COLUMNS)
     base = f""",
@@ -102,7 +103,7 @@ rows{tag}0 AS (
          [{vals}] AS vals, income AS label, count(*) AS w, {_N} AS n_open
   FROM train{tag} GROUP BY [{vals}], income
 ),"""
-    levels = ",".join(_level(d, max_depth, tag) for d in range(max_depth + 2))
+    levels = ",".join(_level(d, max_depth, tag, min_leaf) for d in range(max_depth + 2))
     union = "\nUNION ALL ".join(f"SELECT * FROM nodes{tag}{d}" for d in range(max_depth + 2))
     label_union = "\nUNION ALL ".join(
         f"SELECT path, {d} AS depth, label, n FROM labels{tag}{d}" for d in range(max_depth + 2))
@@ -281,27 +282,31 @@ FROM one o LEFT JOIN tracts t ON o.tract_id = t.tract_id GROUP BY t.state
 """
 
 
-def _depth_sweep_sql(depths=range(_MAX_DEPTH + 1)) -> str:
+def _sweep_sql(column: str, settings, tree_params) -> str:
+    """One tree grown and walked per setting, then confusion counts and metrics per setting and split."""
     parts = [_BINNED.rstrip()]
-    for d in depths:
-        parts.append(_tree_sql(max_depth=d, tag=f"_d{d}", prefix=False).rstrip())
-        parts.append(_walk_sql("binned", ("person_id",), True, f"walk_d{d}", f"tree_d{d}").rstrip())
+    for v in settings:
+        parts.append(_tree_sql(tag=f"_s{v}", prefix=False, **tree_params(v)).rstrip())
+        parts.append(_walk_sql("binned", ("person_id",), True, f"walk_s{v}", f"tree_s{v}").rstrip())
     cells = "\nUNION ALL ".join(
-        f"SELECT {d} AS max_depth, (SELECT count(*) FROM tree_d{d}) AS n_nodes, k.split,"
-        + _CELLS + f" FROM (VALUES ('train'), ('test')) k(split) LEFT JOIN walk_d{d}ed w ON w.split = k.split"
+        f"SELECT {v} AS {column}, (SELECT count(*) FROM tree_s{v}) AS n_nodes, k.split,"
+        + _CELLS + f" FROM (VALUES ('train'), ('test')) k(split) LEFT JOIN walk_s{v}ed w ON w.split = k.split"
         + " GROUP BY k.split"
-        for d in depths)
-    metrics = _METRICS.replace("SELECT split,", "SELECT max_depth, n_nodes, split,")
+        for v in settings)
+    metrics = _METRICS.replace("SELECT split,", f"SELECT {column}, n_nodes, split,")
     return "\n".join(parts) + f",\ncells AS (\n{cells}\n)" + metrics
 
 
-DEPTH_SWEEP_METRICS_SQL = _depth_sweep_sql()
+DEPTH_SWEEP_METRICS_SQL = _sweep_sql("max_depth", range(_MAX_DEPTH + 1), lambda d: {"max_depth": d})
+
+MIN_LEAF_SWEEP_METRICS_SQL = _sweep_sql("min_samples_leaf", (1, 10, 100, 1000), lambda m: {"min_leaf": m})
 
 
 def all_sql() -> dict[str, str]:
     """SQL statements keyed by the name each job is registered under."""
     return {
         "depth_sweep_metrics": DEPTH_SWEEP_METRICS_SQL,
+        "min_leaf_sweep_metrics": MIN_LEAF_SWEEP_METRICS_SQL,
         "census_csv_train_evaluate": CENSUS_CSV_TRAIN_EVALUATE_SQL,
         "new_responses_batch_score": NEW_RESPONSES_BATCH_SCORE_SQL,
         "new_responses_state_outlook": NEW_RESPONSES_STATE_OUTLOOK_SQL,
