@@ -10,6 +10,8 @@ the rows alone, so comparing its nodes with the Spark fit checks the fit.
 
 from __future__ import annotations
 
+import hashlib
+
 from gainwood.plans.census_lines_sql import CENSUS_CSV_LOAD_SQL
 from gainwood.plans.census_sql import _BINNED
 
@@ -23,12 +25,14 @@ _MAX_DEPTH = 7
 _N = len(_FEATURE_COLUMNS)
 
 
-def _level(d: int, max_depth: int = _MAX_DEPTH, tag: str = "", min_leaf: int = 1) -> str:
-    names = ", ".join(f"'{name}'" for name, _ in _FEATURE_COLUMNS)
+def _level(d: int, max_depth: int = _MAX_DEPTH, tag: str = "", min_leaf: int = 1,
+           features=_FEATURE_COLUMNS) -> str:
+    names = ", ".join(f"'{name}'" for name, _ in features)
+    n_feat = len(features)
     return f"""
 cells{tag}{d} AS (
   SELECT path, pos, vals[pos + 1] AS value, label, sum(w) AS n
-  FROM (SELECT *, unnest(generate_series(0, {_N - 1})) AS pos FROM rows{tag}{d} WHERE NOT leaf)
+  FROM (SELECT *, unnest(generate_series(0, {n_feat - 1})) AS pos FROM rows{tag}{d} WHERE NOT leaf)
   WHERE NOT list_contains(used, pos)
   GROUP BY path, pos, vals[pos + 1], label
 ),
@@ -90,9 +94,9 @@ rows{tag}{d + 1} AS (
 
 
 def _tree_sql(binned: str = _BINNED, max_depth: int = _MAX_DEPTH, tag: str = "", prefix: bool = True,
-              min_leaf: int = 1) -> str:
+              min_leaf: int = 1, features=_FEATURE_COLUMNS) -> str:
     """CTEs growing one tree; ``tree<tag>`` holds its nodes and ``tree<tag>_labels`` their label counts."""
-    vals = ", ".join(f"CAST({col} AS VARCHAR)" for _, col in _FEATURE_COLUMNS)
+    vals = ", ".join(f"CAST({col} AS VARCHAR)" for _, col in features)
     base = f""",
 train{tag} AS (
   SELECT * FROM binned
@@ -100,10 +104,10 @@ train{tag} AS (
 ),
 rows{tag}0 AS (
   SELECT CAST([] AS VARCHAR[]) AS path, CAST([] AS INTEGER[]) AS used, false AS leaf,
-         [{vals}] AS vals, income AS label, count(*) AS w, {_N} AS n_open
+         [{vals}] AS vals, income AS label, count(*) AS w, {len(features)} AS n_open
   FROM train{tag} GROUP BY [{vals}], income
 ),"""
-    levels = ",".join(_level(d, max_depth, tag, min_leaf) for d in range(max_depth + 2))
+    levels = ",".join(_level(d, max_depth, tag, min_leaf, features) for d in range(max_depth + 2))
     union = "\nUNION ALL ".join(f"SELECT * FROM nodes{tag}{d}" for d in range(max_depth + 2))
     label_union = "\nUNION ALL ".join(
         f"SELECT path, {d} AS depth, label, n FROM labels{tag}{d}" for d in range(max_depth + 2))
@@ -113,13 +117,13 @@ rows{tag}0 AS (
 
 
 def _walk_sql(source: str = "binned", keep: tuple[str, ...] = ("person_id", "received_at", "tract_id"),
-              with_label: bool = True, name: str = "walk", tree: str = "tree") -> str:
+              with_label: bool = True, name: str = "walk", tree: str = "tree", features=_FEATURE_COLUMNS) -> str:
     """Rows of ``source`` walked down the tree: one join to the node and one to the child per level.
 
     Ends with the CTE ``<name>ed``: the ``keep`` columns (and ``actual`` and ``split`` for labelled
     rows), ``cur`` (the node where the walk stops), ``fell`` and ``predicted``.
     """
-    vals = ", ".join(f"CAST({col} AS VARCHAR)" for _, col in _FEATURE_COLUMNS)
+    vals = ", ".join(f"CAST({col} AS VARCHAR)" for _, col in features)
     carried = list(keep) + (["actual", "split"] if with_label else [])
     labelled = """, income AS actual,
          CASE WHEN CAST('0x' || substr(md5('1:' || CAST(person_id AS VARCHAR)), 1, 8) AS BIGINT) % 100 < 80
@@ -302,9 +306,74 @@ DEPTH_SWEEP_METRICS_SQL = _sweep_sql("max_depth", range(_MAX_DEPTH + 1), lambda
 MIN_LEAF_SWEEP_METRICS_SQL = _sweep_sql("min_samples_leaf", (1, 10, 100, 1000), lambda m: {"min_leaf": m})
 
 
+def _subspace(t: int, k: int = 3, seed: int = 1):
+    """Tree t's features: the census features ordered by the hex md5 of '<seed>:<t>:<name>', first k."""
+    ranked = sorted((hashlib.md5(f"{seed}:{t}:{name}".encode()).hexdigest(), i) for i, (name, _) in
+                    enumerate(_FEATURE_COLUMNS))
+    return [_FEATURE_COLUMNS[i] for _, i in ranked[:k]]
+
+
+def _forest_sql(trees=range(1, 10), max_depth: int = 5) -> str:
+    """Nine trees grown separately; each walks its distinct feature values, rows join back on them."""
+    parts = [_BINNED.rstrip()]
+    joins, votes = [], []
+    for t in trees:
+        feats = _subspace(t)
+        cols = tuple(dict.fromkeys(col for _, col in feats))
+        parts.append(_tree_sql(max_depth=max_depth, tag=f"_f{t}", prefix=False, features=feats).rstrip())
+        parts.append(f""",
+combos_f{t} AS (SELECT DISTINCT {", ".join(cols)} FROM binned)""")
+        parts.append(_walk_sql(f"combos_f{t}", cols, False, f"walk_f{t}", f"tree_f{t}", feats).rstrip())
+        cond = " AND ".join(f"v{t}.{c} IS NOT DISTINCT FROM b.{c}" for c in cols)
+        joins.append(f"LEFT JOIN walk_f{t}ed v{t} ON {cond}")
+        votes.append(f"v{t}.predicted")
+    pos = " + ".join(f"CAST({v} = '>50K' AS INTEGER)" for v in votes)
+    neg = " + ".join(f"CAST({v} = '<=50K' AS INTEGER)" for v in votes)
+    return "\n".join(parts) + f""",
+forest_votes AS (
+  SELECT b.person_id, b.received_at, b.income AS actual,
+         CASE WHEN CAST('0x' || substr(md5('1:' || CAST(b.person_id AS VARCHAR)), 1, 8) AS BIGINT) % 100 < 80
+              THEN 'train' ELSE 'test' END AS split,
+         {pos} AS n_positive, {neg} AS n_negative
+  FROM binned b
+  {chr(10).join(joins)}
+),
+forest_scored AS (
+  SELECT *, CASE WHEN n_positive > n_negative THEN '>50K' ELSE '<=50K' END AS predicted FROM forest_votes
+)
+"""
+
+
+# Every labelled row with the nine forest trees' votes and the two-class vote:
+# forest_scored(person_id, received_at, actual, split, n_positive, n_negative, predicted).
+FOREST_SCORED = _forest_sql()
+
+FOREST_FIT_SQL = FOREST_SCORED + "\nUNION ALL ".join(
+    f"SELECT {t} AS tree_id, path, depth, split_feature, gain_ratio, n_rows, prediction FROM tree_f{t}"
+    for t in range(1, 10)) + "\n"
+
+FOREST_VOTE_COUNTS_SQL = FOREST_SCORED + """
+SELECT person_id, received_at, n_positive, n_negative, 9 - n_positive - n_negative AS n_other FROM forest_scored
+"""
+
+FOREST_PREDICT_SQL = FOREST_SCORED + """
+SELECT person_id, received_at, split, actual, predicted FROM forest_scored
+"""
+
+CENSUS_TRAIN_EVALUATE_FOREST_SQL = FOREST_SCORED + """,
+cells AS (
+  SELECT k.split,""" + _CELLS + """
+  FROM (VALUES ('train'), ('test')) k(split) LEFT JOIN forest_scored w ON w.split = k.split GROUP BY k.split
+)""" + _METRICS
+
+
 def all_sql() -> dict[str, str]:
     """SQL statements keyed by the name each job is registered under."""
     return {
+        "forest_fit": FOREST_FIT_SQL,
+        "forest_vote_counts": FOREST_VOTE_COUNTS_SQL,
+        "forest_predict": FOREST_PREDICT_SQL,
+        "census_train_evaluate_forest": CENSUS_TRAIN_EVALUATE_FOREST_SQL,
         "depth_sweep_metrics": DEPTH_SWEEP_METRICS_SQL,
         "min_leaf_sweep_metrics": MIN_LEAF_SWEEP_METRICS_SQL,
         "census_csv_train_evaluate": CENSUS_CSV_TRAIN_EVALUATE_SQL,
