@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gainwood.llm import packing, sharding, simhash, token_files
+from gainwood.llm import language, packing, quality, sharding, simhash, token_files
 from gainwood.llm.tokens import vocabulary_file
 from gainwood.session import output_dir
 from gainwood.sources.tables import read_table
@@ -36,3 +36,24 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     found = simhash.near_duplicates(read_table(spark, folder, "documents"))
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from three quarters of them; the rest is marked as held out."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2
+    found = language.predict_languages(docs, language.fit_language_model(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_grades(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected grade of every document: 0 toxic, 1 of low quality, 2 good; good ones are selected."""
+    grade = F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when((F.col("quality") == 1) & (F.col("toxic") == 0), 2)
+    grades = read_table(spark, folder, "labels").select("doc_id", grade.alias("grade"))
+    return quality.grade_documents(read_table(spark, folder, "documents"), grades, 3)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Rule measures and the quality verdict of every document."""
+    grades = read_table(spark, folder, "labels").select("doc_id", F.col("quality").alias("grade"))
+    return quality.check_quality(read_table(spark, folder, "documents"), grades)
