@@ -114,11 +114,9 @@ def fit(sample: DataFrame, n_grades: int, rounds: int = 120, rate: float = 0.1,
     column = lambda name: table.column(name).combine_chunks()
     grade, buckets, amounts = np.asarray(column("grade")), np.asarray(column("features").flatten()), np.asarray(column("amounts").flatten())
     row = np.repeat(np.arange(len(grade)), np.asarray(pc.list_value_length(column("features"))))
-    order = np.lexsort((buckets, row, grade[row]))  # the order of the rows does not touch the result
-    common = np.bincount(buckets, minlength=len(weights)) >= MIN_TEXTS
-    order = order[common[buckets[order]]]
-    used, feature = np.unique(buckets[order], return_inverse=True)
-    row, amounts = row[order], amounts[order]
+    common = (np.bincount(buckets, minlength=len(weights)) >= MIN_TEXTS)[buckets]
+    used, feature = np.unique(buckets[common], return_inverse=True)
+    row, amounts = row[common], amounts[common]
     own, n = np.zeros(len(used)), len(grade)
     state = np.zeros((2, len(used) + len(cuts)))
     for step in range(1, rounds + 1):

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gainwood.llm import language, packing, quality, sharding, simhash, token_files
+from gainwood.llm import decontamination, language, line_dedup, packing, quality, secrets, sharding, simhash, token_files
 from gainwood.llm.tokens import vocabulary_file
 from gainwood.session import output_dir
 from gainwood.sources.tables import read_table
@@ -57,3 +57,18 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Rule measures and the quality verdict of every document."""
     grades = read_table(spark, folder, "labels").select("doc_id", F.col("quality").alias("grade"))
     return quality.check_quality(read_table(spark, folder, "documents"), grades)
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in every document, by fixed patterns and by character models."""
+    return secrets.find_secrets(read_table(spark, folder, "documents"))
+
+
+def documents_with_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a passage of the benchmark, in its order or another, with the item found."""
+    return decontamination.benchmark_matches(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def document_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document with lines, how many there are and which of them repeat another line of the corpus."""
+    return line_dedup.repeated_lines(read_table(spark, folder, "documents"))
