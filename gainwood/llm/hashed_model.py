@@ -118,15 +118,18 @@ def fit(sample: DataFrame, n_grades: int, rounds: int = 120, rate: float = 0.1,
     used, feature = np.unique(buckets[common], return_inverse=True)
     row, amounts = row[common], amounts[common]
     own, n = np.zeros(len(used)), len(grade)
+    steps = np.append(cuts[0], np.log(np.diff(cuts)))  # the first threshold and the logarithms of the gaps, so that they stay in order
     state = np.zeros((2, len(used) + len(cuts)))
     for step in range(1, rounds + 1):
         by_score, by_cut = _gradient(np.bincount(row, own[feature] * amounts, n), grade, cuts)
-        slope = np.concatenate([np.bincount(feature, by_score[row] * amounts, len(used)) / n + penalty * own, by_cut / n])
+        by_step = np.cumsum(by_cut[::-1])[::-1] * np.append(1, np.exp(steps[1:]))
+        slope = np.concatenate([np.bincount(feature, by_score[row] * amounts, len(used)) / n + penalty * own, by_step / n])
         state[0] += 0.1 * (slope - state[0])
         state[1] += 0.01 * (slope * slope - state[1])
         move = rate * (state[0] / (1 - 0.9 ** step)) / (np.sqrt(state[1] / (1 - 0.99 ** step)) + 1e-8)
         own -= move[:len(used)]
-        cuts = np.maximum.accumulate(cuts - move[len(used):])
+        steps = steps - move[len(used):]
+        cuts = np.cumsum(np.append(steps[0], np.exp(steps[1:])))
     weights[used] = own
     return HashedModel(weights, cuts)
 

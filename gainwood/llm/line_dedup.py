@@ -6,7 +6,7 @@ components, of which one line stays: the first, by document and place.
 
 Within a band, lines are ordered by signature and each is compared with the one before it and with the
 band's first, so a large group of alike lines costs two comparisons a line and never meets in one task's
-memory.  Every line takes part in ten bands.
+memory.  Every line takes part in eight bands.
 """
 
 from __future__ import annotations
@@ -21,9 +21,11 @@ from gainwood.llm.text import SPACES, Runs, Texts, mixed, over_slices
 from gainwood.session import cut_lineage, remove_written
 
 SHINGLE = 9
-BANDS = 10
-ROWS = 4
+BANDS = 8
+ROWS = 3
 SIMILARITY = 0.8
+#: Bytes of text at a time: shingle hashes take many times the room of the text.
+SLICE_BYTES = 1 << 20
 
 _EMPTY = np.uint64((1 << 64) - 1)
 
@@ -66,7 +68,7 @@ def signatures(lines: Runs, size: int, places: int) -> np.ndarray:
     """
     hashes, line = shingle_hashes(lines, size)
     out = np.full(len(lines) * places, _EMPTY)
-    np.minimum.at(out, line.astype(np.int64) * places + (hashes % np.uint64(places)).astype(np.int64), hashes)
+    np.minimum.at(out, line.astype(np.int64) * places + ((hashes >> np.uint64(32)) * np.uint64(places) >> np.uint64(32)).astype(np.int64), hashes)
     out = out.reshape(-1, places)
     for _ in range(places):
         empty = out == _EMPTY
@@ -97,7 +99,7 @@ def _line_table(docs: DataFrame) -> DataFrame:
             [batch.column("doc_id").take(pa.array(lines.text)), pa.array(number.astype(np.int32)), pa.array(lines.hashes().view(np.int64)), pa.ListArray.from_arrays(ends, pa.array(bands.ravel()))],
             ["doc_id", "line_no", "line", "bands"])
 
-    return _rows(docs).mapInArrow(over_slices("text", work), "doc_id long, line_no int, line long, bands array<long>")
+    return _rows(docs).mapInArrow(over_slices("text", work, SLICE_BYTES), "doc_id long, line_no int, line long, bands array<long>")
 
 
 def _rows(docs: DataFrame) -> DataFrame:
@@ -114,7 +116,7 @@ def _line_texts(docs: DataFrame) -> DataFrame:
         cut = [data[a:b].tobytes().decode() for a, b in zip(lines.start[first], lines.end[first], strict=True)]
         return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(cut, pa.string())], ["line", "line_text"])
 
-    return _rows(docs).mapInArrow(over_slices("text", work), "line long, line_text string")
+    return _rows(docs).mapInArrow(over_slices("text", work, SLICE_BYTES), "line long, line_text string")
 
 
 def similarities(left: pa.Array, right: pa.Array, size: int = SHINGLE) -> np.ndarray:
@@ -149,7 +151,7 @@ def similar_lines(docs: DataFrame, different: DataFrame, similarity: float = SIM
         alike = similarities(batch.column("left"), batch.column("right")) >= similarity
         return batch.select(["line", "other"]).filter(pa.array(alike))
 
-    return sides.select("line", "other", "left", "right").mapInArrow(over_slices("left", work), "line long, other long")
+    return sides.select("line", "other", "left", "right").mapInArrow(over_slices("left", work, SLICE_BYTES), "line long, other long")
 
 
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:

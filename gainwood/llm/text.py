@@ -165,12 +165,12 @@ def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Itera
         at = to
 
 
-def over_slices(column: str, work: Callable[[pa.RecordBatch], pa.RecordBatch | None]):
-    """A function for ``mapInArrow`` that runs ``work`` on slices of bounded text size."""
+def over_slices(column: str, work: Callable[[pa.RecordBatch], pa.RecordBatch | None], most: int = SLICE_BYTES):
+    """A function for ``mapInArrow`` that runs ``work`` on slices of about ``most`` bytes of text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, column):
+            for part in slices(batch, column, most):
                 out = work(part)
                 if out is not None and out.num_rows:
                     yield out
