@@ -27,6 +27,8 @@ SIMILARITY = 0.8
 #: Bytes of text at a time: shingle hashes take many times the room of the text.
 SLICE_BYTES = 1 << 20
 
+#: Bits of a shingle's hash where rows are compared; a slice has fewer than 2^21 rows.
+_ROW_SHIFT = np.uint64(43)
 _EMPTY = np.uint64((1 << 64) - 1)
 
 
@@ -125,14 +127,12 @@ def similarities(left: pa.Array, right: pa.Array, size: int = SHINGLE) -> np.nda
     for column in (left, right):
         texts = Texts(column, lower=True)
         hashes, row = shingle_hashes(Runs(texts, texts.bounds[:-1], texts.bounds[1:], np.arange(texts.n)), size)
-        order = np.lexsort((hashes, row))
-        hashes, row = hashes[order], row[order]
-        new = np.append(True, (np.diff(row) != 0) | (hashes[1:] != hashes[:-1]))[:len(row)]
-        sets.append((hashes[new], row[new]))
-    hashes, row = (np.concatenate(x) for x in zip(*sets, strict=True))
-    order = np.lexsort((hashes, row))
-    both = np.flatnonzero((np.diff(row[order]) == 0) & (hashes[order][1:] == hashes[order][:-1]))
-    shared, total = np.bincount(row[order][both], minlength=len(left)), np.bincount(row, minlength=len(left))
+        # the row in front of the hash: one quick sort brings equal shingles of a row together
+        keys = np.sort(row.astype(np.uint64) << _ROW_SHIFT | hashes >> np.uint64(64) - _ROW_SHIFT)
+        sets.append(keys[np.append(True, keys[1:] != keys[:-1])[:len(keys)]])
+    keys = np.sort(np.concatenate(sets))
+    both = keys[1:][keys[1:] == keys[:-1]]
+    shared, total = (np.bincount((k >> _ROW_SHIFT).astype(np.int64), minlength=len(left)) for k in (both, keys))
     return shared / np.maximum(total - shared, 1)
 
 
