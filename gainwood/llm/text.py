@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -35,7 +35,7 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``n`` powers of the hash base and of its inverse, kept between batches."""
     if len(_powers["up"]) < n:
         for key, base in (("up", _BASE), ("down", _INVERSE)):
-            table = np.full(2 * n, base, np.uint64)
+            table = np.full(1 << (n - 1).bit_length(), base, np.uint64)
             table[0] = 1
             _powers[key] = np.multiply.accumulate(table)
     return _powers["up"], _powers["down"]

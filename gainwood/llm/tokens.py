@@ -16,7 +16,7 @@ import pyarrow as pa
 
 from gainwood.llm.text import SPACES, Runs, Texts
 
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
 
 _LETTERS = np.zeros(256, bool)
 _LETTERS[65:91] = _LETTERS[97:123] = True
