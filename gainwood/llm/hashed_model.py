@@ -83,12 +83,14 @@ class HashedModel:
 def labelled_sample(docs: DataFrame, grades: DataFrame, most: int) -> DataFrame:
     """Whole texts of at most ``most`` graded documents, chosen by a hash of ``doc_id``.
 
-    ``grades`` has ``doc_id`` and ``grade``; rows with a null in either are left out.
+    ``grades`` has ``doc_id`` and ``grade``; rows with a null in either are left out.  Of rows that repeat
+    an id, the lowest grade and one of the texts count.
     """
-    chosen = grades.dropna(subset=["doc_id", "grade"]).select(F.col("doc_id").alias("__id"), F.col("grade").cast("int").alias("grade"))
-    chosen = chosen.orderBy(F.xxhash64("__id"), "__id", "grade").limit(most)
+    chosen = grades.dropna(subset=["doc_id", "grade"]).groupBy(F.col("doc_id").alias("__id")).agg(F.min("grade").cast("int").alias("grade"))
+    chosen = chosen.orderBy(F.xxhash64("__id"), "__id").limit(most)
     texts = docs.select(F.col("doc_id").alias("__doc"), F.col("text").cast("string").alias("text"))
-    return texts.join(F.broadcast(chosen), F.col("__doc") == F.col("__id")).select("text", "grade")  # at most `most` rows of two numbers
+    found = texts.join(F.broadcast(chosen), F.col("__doc") == F.col("__id"))  # at most `most` rows of two numbers
+    return found.groupBy("__id").agg(F.min("text").alias("text"), F.first("grade").alias("grade")).select("text", "grade")
 
 
 def _gradient(scores: np.ndarray, grade: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

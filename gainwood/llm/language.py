@@ -162,7 +162,8 @@ def fit_language_model(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS, ro
     rows = labelled.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang")).dropna(subset=["text", "lang"])
     last = rows.select(F.xxhash64("doc_id").alias("draw")).orderBy("draw").limit(sample_texts).agg(F.max("draw")).first()[0]
     chosen = rows.where(F.xxhash64("doc_id") <= F.lit(last)).mapInArrow(over_slices("text", _stretches), "lang string, words array<string>")
-    stretches = sorted(((r.lang, r.words) for r in chosen.toLocalIterator()), key=str)
+    # rows that repeat one id share its hash: the limit keeps them within the sample's size
+    stretches = sorted(((r.lang, r.words) for r in chosen.limit(sample_texts * STRETCHES).toLocalIterator()), key=str)
     labels = sorted({language for language, _ in stretches})
     weights, transition = np.zeros((1 << BITS, len(labels)), np.float32), np.zeros((len(labels), len(labels)))
     if not labels:

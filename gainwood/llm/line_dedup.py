@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -178,6 +179,18 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     return out
 
 
+def _without_lines(texts: pa.Array, numbers: pa.Array) -> pa.Array:
+    """Each text without the lines of the given numbers; a text with null numbers stays as it is."""
+    changed = np.flatnonzero(numbers.is_valid().to_numpy(zero_copy_only=False))
+    cut = []
+    for i in changed.tolist():
+        gone = set(numbers[i].as_py())
+        cut.append("\n".join(line for k, line in enumerate(texts[i].as_py().split("\n")) if k not in gone))
+    mask = np.zeros(len(texts), bool)
+    mask[changed] = True
+    return pc.replace_with_mask(texts, pa.array(mask), pa.array(cut, texts.type))
+
+
 def without_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``docs`` with repeated lines taken out of ``text``; documents of which no line is left go.
 
@@ -185,5 +198,5 @@ def without_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> D
     """
     found = repeated_lines(docs, similarity).where(F.size("repeated") > 0).select(F.col("doc_id").alias("__id"), F.col("n_lines").alias("__lines"), F.col("repeated").alias("__repeated"))
     joined = docs.join(found, docs["doc_id"] == found["__id"], "left").where("__id IS NULL OR size(__repeated) < __lines")
-    left = F.array_join(F.filter(F.split("text", "\n", -1), lambda line, k: ~F.array_contains("__repeated", k)), "\n")
-    return joined.withColumn("text", F.when(F.col("__id").isNull(), F.col("text")).otherwise(left)).select(*(F.col(f"`{c}`") for c in docs.columns))
+    cut = F.arrow_udf(_without_lines, "string")
+    return joined.withColumn("text", cut(F.col("text").cast("string"), "__repeated")).select(*(F.col(f"`{c}`") for c in docs.columns))
