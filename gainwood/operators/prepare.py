@@ -4,12 +4,10 @@ Exact cuts follow the nearest-rank rule: with ``n`` non-NULL values sorted
 ascending, the cut for ``p`` is the value at zero-based index ``floor(n * p)``.
 So 1..8 gives (3, 5, 7) and 1..5 gives (2, 3, 4).
 
-The cut search never sorts a column in one task.  Values are first reduced to
-``(value, count)`` pairs with a map-side combined aggregation.  When a column
-still has more distinct values than ``max_window_values``, approximate
-percentiles (a mergeable sketch with a known rank error) bracket each wanted
-rank, and only the values inside the brackets are ranked exactly; the
-brackets narrow again until they are small enough.
+The cut search never sorts or shuffles a whole column.  A mergeable sketch first
+brackets each wanted rank between two values.  One more pass then counts the
+rows below each bracket and, value by value, the few inside it, and the exact
+rank is looked up there.
 """
 
 from __future__ import annotations
@@ -20,7 +18,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gainwood.functions.expressions import hash_split, quartile_bucket
-from gainwood.session import keep
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -47,98 +44,38 @@ def exact_quantiles(
     columns: Sequence[str],
     probs: Sequence[float] = QUARTILES,
     group_cols: Sequence[str] = (),
-    max_window_values: int = 1_000_000,
-    grid_steps: int = 1_000,
+    accuracy: int = 20_000,
 ) -> DataFrame:
     """Nearest-rank quantiles of several numeric columns, optionally per group.
 
     Returns one row per group, column and probability that has at least one
     non-NULL value: ``(*group_cols, feature, n, p, value)``; ``value`` is a double
     holding an actual value of the column.
+
+    The sketch errs by at most ``1 / accuracy`` of a group's rows, so a bracket
+    twice as wide on both sides holds the exact rank.  What is ranked exactly
+    are the distinct values in it, at most a ``6 / accuracy`` part of the rows and
+    the values at its ends; raise ``accuracy`` with the size of the largest group.
     """
     keys = [*group_cols, "feature"]
     long = _long_values(df, columns, group_cols)
-    counts = keep(long.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("cnt")))
-    sizes = counts.groupBy(*keys).agg(F.sum("cnt").alias("n"))
-    p_array = F.array(*[F.lit(float(p)) for p in probs])
-    # rank: the zero-based index wanted inside the current range [lo, hi]
-    targets = sizes.select(
-        *keys,
-        "n",
-        F.explode(p_array).alias("p"),
-    ).select(
-        *keys,
-        "n",
-        "p",
-        F.floor(F.col("n") * F.col("p")).cast("bigint").alias("rank"),
-        F.lit(None).cast("double").alias("lo"),
-        F.lit(None).cast("double").alias("hi"),
-    )
-    targets = keep(targets)
-    cached = [counts, targets]
-
-    def in_range(values: DataFrame, t: DataFrame) -> DataFrame:
-        """Values of each group lying in each of its targets' current [lo, hi] ranges."""
-        tr = t.select(*[F.col(k).alias(f"_t_{k}") for k in keys], "p", "rank", "n", "lo", "hi")
-        cond = [F.col(k).eqNullSafe(F.col(f"_t_{k}")) for k in keys]
-        cond.append(F.col("lo").isNull() | (F.col("value") >= F.col("lo")))
-        cond.append(F.col("hi").isNull() | (F.col("value") <= F.col("hi")))
-        extra = ["cnt"] if "cnt" in values.columns else []
-        return values.select(*keys, "value", *extra).join(tr, on=cond, how="inner").select(
-            *[F.col(f"_t_{k}").alias(k) for k in keys], "p", "rank", "n", "value", *extra
-        )
-
-    while True:
-        candidates = in_range(counts, targets)
-        widest = candidates.groupBy(*keys, "p").count().agg(F.max("count")).first()[0]
-        if widest is None or widest <= max_window_values:
-            break
-        # Bracket each wanted rank between two points of a sketch-percentile grid.
-        # The sketch's rank error (range size / (100 * grid)) is well inside one
-        # grid step, so the exact value lies between the chosen grid points.
-        grid = [i / grid_steps for i in range(grid_steps + 1)]
-        raw = in_range(long, targets)
-        sketch = raw.groupBy(*keys, "p", "rank", "n").agg(
-            F.percentile_approx("value", grid, grid_steps * 100).alias("g"),
-            F.count(F.lit(1)).alias("m"),
-        )
-        k_lo = F.greatest(F.floor(F.col("rank") / F.col("m") * grid_steps) - 1, F.lit(0))
-        k_hi = F.least(F.ceil((F.col("rank") + 1) / F.col("m") * grid_steps) + 1, F.lit(grid_steps))
-        new_t = sketch.select(
-            *keys, "p", "rank", "n",
-            F.element_at("g", (k_lo + 1).cast("int")).alias("new_lo"),
-            F.element_at("g", (k_hi + 1).cast("int")).alias("new_hi"),
-        )
-        # rows of the old range below the new lower bound shift the wanted rank
-        below = (
-            in_range(counts, targets)
-            .join(new_t.select(*keys, "p", "new_lo"), on=[*keys, "p"])
-            .where(F.col("value") < F.col("new_lo"))
-            .groupBy(*keys, "p").agg(F.sum("cnt").alias("below"))
-        )
-        old_targets = targets
-        targets = keep(
-            new_t.join(below, on=[*keys, "p"], how="left").select(
-                *keys, "n", "p",
-                (F.col("rank") - F.coalesce(F.col("below"), F.lit(0))).alias("rank"),
-                F.col("new_lo").alias("lo"), F.col("new_hi").alias("hi"),
-            )
-        )
-        targets.count()
-        cached.append(targets)
-        old_targets.unpersist()
-
-    w = Window.partitionBy(*keys, "p").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = candidates.withColumn("upto", F.sum("cnt").over(w))
-    picked = ranked.where(
-        (F.col("rank") >= F.col("upto") - F.col("cnt")) & (F.col("rank") < F.col("upto"))
-    ).select(*keys, "n", "p", "value")
-    # the answer is one row per group, column and probability: keep it, release the rest
-    picked = keep(picked)
-    picked.count()
-    for c in cached:
-        c.unpersist()
-    return picked
+    margin = 2 / accuracy
+    edges = [min(max(p + side, 0.0), 1.0) for p in probs for side in (-margin, margin)]
+    sketch = long.groupBy(*keys).agg(F.count("value").alias("n"), F.percentile_approx("value", edges, accuracy).alias("edges"))
+    wanted = F.array(*[
+        F.struct(F.lit(float(p)).alias("p"), F.col("edges")[2 * i].alias("lo"), F.col("edges")[2 * i + 1].alias("hi"))
+        for i, p in enumerate(probs)
+    ])
+    brackets = sketch.select(*[F.col(k).alias(f"_{k}") for k in keys], "n", F.inline(wanted))
+    same_group = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    # every value below a bracket counts as one cell, NULL, in front of the values inside
+    cells = long.join(brackets, [*same_group, F.col("value") <= F.col("hi")]).groupBy(
+        *keys, "n", "p", F.when(F.col("value") >= F.col("lo"), F.col("value")).alias("value")
+    ).agg(F.count(F.lit(1)).alias("cnt"))
+    w = Window.partitionBy(*keys, "p").orderBy(F.asc_nulls_first("value")).rowsBetween(Window.unboundedPreceding, 0)
+    rank = F.floor(F.col("n") * F.col("p"))
+    ranked = cells.withColumn("upto", F.sum("cnt").over(w))
+    return ranked.where((rank >= F.col("upto") - F.col("cnt")) & (rank < F.col("upto"))).select(*keys, "n", "p", "value")
 
 
 def quartile_cuts(

@@ -65,21 +65,15 @@ def approx_cardinality(df: DataFrame, columns: Sequence[str], lg_k: int = 14) ->
     return one.select(F.inline(rows))
 
 
-def repeated_ids(df: DataFrame, id_col: str, time_col: str, broadcast_rows: int = 1_000_000) -> DataFrame:
+def repeated_ids(df: DataFrame, id_col: str, time_col: str) -> DataFrame:
     """Ids on more than one row: rows, distinct versions (NULL equals NULL), first and last time.
 
     Repeated ids are found first with a narrow count on the id alone (combined
     map-side), and only their rows are grouped by every column, so the wide
-    shuffle carries the few repeated rows instead of the whole table.  The
-    repeated ids are broadcast when their counted number is at most
-    ``broadcast_rows``; otherwise the semi-join shuffles and adaptive
-    execution handles a hot id.
+    shuffle carries the few repeated rows instead of the whole table.
     """
     per_id = df.groupBy(id_col).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(id_col)
-    per_id = keep(per_id)
-    n_repeated = per_id.count()
-    ids = F.broadcast(per_id) if n_repeated <= broadcast_rows else per_id
-    repeated = df.join(ids, on=id_col, how="left_semi")
+    repeated = df.join(per_id, on=id_col, how="left_semi")
     versions = repeated.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_cnt"))
     return versions.groupBy(id_col).agg(
         F.sum("_cnt").alias("n_rows"),

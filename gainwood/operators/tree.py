@@ -28,8 +28,7 @@ Training never moves rows to the driver.  Identical (features, label) rows
 collapse into weighted rows first; each pass then runs one aggregation over
 the rows still at open nodes (a count table keyed by node, feature, value and
 label), derives all decisions from that table, and routes the rows of
-splitting nodes to their children with a join against the split table
-(broadcast only below a row-count bound).  Rows at finished nodes leave the
+splitting nodes to their children with a join against the split table.  Rows at finished nodes leave the
 loop.  The pass count is at most ``max_depth + 1`` however many nodes or trees
 there are.
 """
@@ -40,16 +39,13 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gainwood.functions.expressions import xlogx
 from gainwood.operators.stats import node_summary, scores_from_sums, value_stats
 from gainwood.session import cut_lineage, keep, remove_written, write_table
 
-# Join sides with at most this many rows are broadcast; above it the join
-# shuffles and adaptive execution splits skewed partitions.
-BROADCAST_MAX_ROWS = 200_000
 # Nodes per file of a written node table.
 NODES_PER_FILE = 500_000
 
@@ -66,11 +62,6 @@ NODE_COLUMNS = [
 ]
 
 
-def sized_broadcast(df: DataFrame, n_rows: int, limit: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when its counted size is under ``limit`` rows."""
-    return F.broadcast(df) if n_rows <= limit else df
-
-
 def _per_tree(value, tree_ids: Sequence[int]) -> dict[int, object]:
     if isinstance(value, Mapping):
         return {int(t): value[t] for t in tree_ids}
@@ -117,6 +108,16 @@ class TreeModel:
         write_table(self.feature_table(), f"{path}/features")
         return TreeModel(nodes, self.features, self.label_col, self.max_depth, dict(self.level_sizes))
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, label_col: str) -> TreeModel:
+        """A model from the tables that ``save`` wrote under ``path``, also in a later session."""
+        features: dict[int, list[str]] = {}
+        for row in spark.read.parquet(f"{path}/features").orderBy("tree_id", "position").collect():
+            features.setdefault(row["tree_id"], []).append(row["feature"])
+        nodes = spark.read.parquet(f"{path}/nodes")
+        sizes = {row["depth"]: row["count"] for row in nodes.groupBy("depth").count().collect()}
+        return cls(nodes, features, label_col, max(sizes), sizes)
+
 
 def _feature_name(features: Mapping[int, Sequence[str]], tree_id: Column, slot: Column) -> Column:
     lookup = F.create_map(
@@ -151,8 +152,8 @@ def fit_trees(
 
     ``max_depth``, ``min_samples_leaf`` and ``min_gain_ratio`` take one value
     for all trees or a ``{tree_id: value}`` map, so a parameter sweep trains
-    all its trees in the same passes.  ``label_col`` must hold no NULL;
-    callers keep labelled rows only.
+    all its trees in the same passes.  A NULL or empty label raises
+    ``ValueError``; ``labelled_rows`` keeps the rows that have one.
     """
     feats: dict[int, list[str]] = (
         {0: list(features)} if not isinstance(features, Mapping) else {int(t): list(v) for t, v in features.items()}
@@ -182,6 +183,9 @@ def fit_trees(
     )
     spark = df.sparkSession
     frontier = cut_lineage(collapsed, "tree-rows")
+    if frontier.where(F.col("label").isNull() | (F.col("label").cast("string") == "")).take(1):
+        remove_written(spark, frontier)
+        raise ValueError(f"{label_col} holds NULL or empty labels: keep labelled rows only")
     written: list[DataFrame] = [frontier]
     levels: list[DataFrame] = []
     level_sizes: dict[int, int] = {}
@@ -206,7 +210,7 @@ def fit_trees(
         splitting = decisions.where("split").select(
             "tree_id", "path", "split_slot", F.col("children_are_leaves").alias("_child_leaf")
         )
-        moved = frontier.join(sized_broadcast(splitting, tally["splits"]), on=["tree_id", "path"]).select(
+        moved = frontier.join(splitting, on=["tree_id", "path"]).select(
             "tree_id",
             F.array_append("path", F.element_at("vals", F.col("split_slot") + 1)).alias("path"),
             F.array_append("used", F.col("split_slot")).alias("used"),
@@ -236,9 +240,9 @@ def _level_decisions(frontier: DataFrame, feats, depths, leaf_sizes, ratios) ->
     """All node rows of one depth, with each open node's split decision, from its rows.
 
     One job: label totals per node, the count table of open features per
-    node, scores and the best feature per node.  The count table is
-    partitioned once by (node, slot) and the per-value and per-slot sums reuse
-    that partitioning.
+    node, scores and the best feature per node.  Sums per value and per slot
+    are combined before each shuffle, so a feature with very many values is
+    never gathered in one task.
     """
     node_keys = ["tree_id", "path", "n_open", "leaf"]
     rows = frontier.withColumn("n_open", F.size("vals") - F.size("used"))
@@ -250,7 +254,6 @@ def _level_decisions(frontier: DataFrame, feats, depths, leaf_sizes, ratios) ->
         .where(~F.array_contains(F.col("used"), F.col("slot")))
         .groupBy(*node_keys, "slot", "value", "label")
         .agg(F.sum("w").alias("n"))
-        .repartition("tree_id", "path", "slot")
     )
     keys = [*node_keys, "slot"]
     vs = value_stats(cells, node_keys, ["slot"])
@@ -300,9 +303,9 @@ def walk(model: TreeModel, df: DataFrame, keep_cols: Sequence[str]) -> DataFrame
     ``fell_back`` (true when the node has children but none matches the
     row's value, so the node's own majority is used).
 
-    One left join per depth against that depth's nodes, broadcast when the
-    level is small; with broadcast levels the whole walk is one pipelined
-    stage with no shuffle.
+    One left join per depth against that depth's nodes.  Spark broadcasts levels
+    whose bytes stay under the session's threshold, and then the whole walk is
+    one pipelined stage with no shuffle.
     """
     feats = model.features
     rows = df.select(*keep_cols, F.explode(_tree_vectors(feats)).alias("_t")).select(
@@ -326,14 +329,14 @@ def walk(model: TreeModel, df: DataFrame, keep_cols: Sequence[str]) -> DataFrame
             F.col("split_slot").alias("_c_slot"),
             F.col("prediction").alias("_c_pred"),
         )
-        level_nodes = sized_broadcast(level_nodes, model.level_sizes.get(level, 0))
         # rows still moving sit at a split node of depth level - 1
         moving = F.col("_slot").isNotNull() & ~F.col("_stuck")
+        # finished rows match no tree; a key of their own each spreads them over a shuffle
+        own_key = -1 - F.pmod(F.xxhash64(*keep_cols, "_vals"), F.lit(1 << 62))
         cond = (
-            (F.col("tree_id") == F.col("_c_tree"))
+            (F.when(moving, F.col("tree_id").cast("bigint")).otherwise(own_key) == F.col("_c_tree").cast("bigint"))
             & (F.col("node_path") == F.col("_c_parent"))
             & F.col("_c_branch").eqNullSafe(F.element_at("_vals", F.col("_slot") + 1))
-            & moving
         )
         joined = state.join(level_nodes, on=cond, how="left")
         hit = F.col("_c_tree").isNotNull()

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from gainwood.operators import stats
 from gainwood.operators.forest import fit_forest, forest_predict, forest_votes
-from gainwood.operators.joins import broadcast_if_small
 from gainwood.operators.metrics import confusion_by_group, join_predictions, split_metrics
 from gainwood.operators.prepare import (
     branch_rows,
     bucketize,
+    collect_cuts,
     labelled_rows,
     quartile_cuts,
     select_features,
@@ -162,7 +162,7 @@ def best_split(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def gain_ratio_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
     """Gain ratio of every feature within each state (cuts from all labelled rows)."""
-    prep = with_state(_labelled_binned(spark, base_dir), broadcast_if_small(tracts(spark, base_dir)))
+    prep = with_state(_labelled_binned(spark, base_dir), tracts(spark, base_dir))
     ranked = stats.rank_by_gain_ratio(_scores(prep, ["state"]), ["state"])
     return ranked.select("state", *SCORE_COLUMNS, F.col("rank").cast("int"))
 
@@ -217,7 +217,7 @@ def census_branch_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def quartile_cuts_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact quartile cuts of the binned columns within each state."""
-    resp = with_state(respondents(spark, base_dir), broadcast_if_small(tracts(spark, base_dir)))
+    resp = with_state(respondents(spark, base_dir), tracts(spark, base_dir))
     return quartile_cuts(resp, BINNED, group_cols=["state"], value_type="bigint").select(
         "state", "feature", "n", "q1", "q2", "q3"
     )
@@ -233,14 +233,15 @@ def quartile_cuts_approx(spark: SparkSession, base_dir: str, accuracy: int = 10_
     aggs = []
     for i, c in enumerate(BINNED):
         aggs.append(F.count(c).alias(f"n{i}"))
-        aggs.append(F.percentile_approx(c, [0.25, 0.5, 0.75], accuracy).alias(f"q{i}"))
+        # counted from the top, the sketch's ceil(n * (1 - p))-th value is the one at index floor(n * p)
+        aggs.append(F.percentile_approx(-F.col(c), [0.75, 0.5, 0.25], accuracy).alias(f"q{i}"))
     one = resp.agg(*aggs)
     rows = F.array(
         *[
             F.struct(
                 F.lit(c).alias("feature"),
                 F.col(f"n{i}").alias("n"),
-                *[F.col(f"q{i}")[j].cast("bigint").alias(f"q{j + 1}") for j in range(3)],
+                *[(-F.col(f"q{i}")[j]).cast("bigint").alias(f"q{j + 1}") for j in range(3)],
             )
             for i, c in enumerate(BINNED)
         ]
@@ -309,6 +310,19 @@ def tree_predict(spark: SparkSession, base_dir: str) -> DataFrame:
     return scored_rows(model, prep).select(ID, "received_at", "split", "actual", "predicted")
 
 
+def tree_model_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Save the fitted tree and its quartile cuts as tables, and score every labelled respondent from these alone."""
+    prep, cuts = prepared_respondents(spark, base_dir)
+    path = output_dir(spark, "census-tree")
+    fit_census_tree(prep).save(path)
+    rows = [(name, *map(lambda cut: None if cut is None else float(cut), triple)) for name, triple in cuts.items()]
+    write_table(spark.createDataFrame(rows, "feature string, q1 double, q2 double, q3 double"), f"{path}/cuts")
+
+    model = TreeModel.load(spark, path, LABEL)
+    again, _ = prepared(respondents(spark, base_dir), cuts=collect_cuts(spark.read.parquet(f"{path}/cuts")))
+    return scored_rows(model, again).select(ID, "received_at", "split", "actual", "predicted")
+
+
 def census_train_evaluate_tree(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole job: bin, split, fit the depth-7 tree, score both splits, report metrics."""
     prep, model = tree_model(spark, base_dir)
@@ -371,7 +385,7 @@ def metrics_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
     prep, model = tree_model(spark, base_dir)
     test = prep.where(F.col("split") == "test")
     walked = walk(model, test.select(F.col(LABEL).alias("actual"), "tract_id", *FEATURES), ["actual", "tract_id"])
-    located = with_state(walked, broadcast_if_small(tracts(spark, base_dir)))
+    located = with_state(walked, tracts(spark, base_dir))
     return confusion_by_group(located, ["state"], "actual", "predicted", POSITIVE, NEGATIVE)
 
 
@@ -490,7 +504,7 @@ def new_responses_state_outlook(spark: SparkSession, base_dir: str) -> DataFrame
     model = fit_census_tree(prep)
     responses = read_table(spark, base_dir, "new_responses")
     scored = score_responses(model, responses, cuts, ("response_id", "tract_id")).dropDuplicates(["response_id"])
-    located = with_state(scored, broadcast_if_small(tracts(spark, base_dir)))
+    located = with_state(scored, tracts(spark, base_dir))
     return located.groupBy("state").agg(
         F.count(F.lit(1)).alias("n_responses"),
         F.count_if(F.col("predicted") == F.lit(POSITIVE)).alias("n_positive"),

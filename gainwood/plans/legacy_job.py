@@ -1,28 +1,21 @@
 """The original single-file census job, reproduced with its defects, to recover the figures it prints.
 
 The job this library replaces read one comma-separated export and printed
-split sizes and per-split metrics.  Its figures depend on four defects,
+split sizes and per-split metrics.  Its figures depend on three defects,
 all kept here on purpose (the other jobs of this library fix them):
 
 * Lines split at every comma, quotes ignored, and trailing empty fields
   vanish, so a line without a label takes the field before it as label.
 * The age column is binned with cuts taken from the id column.
-* The 80/20 split draws a seeded random number per row in file order
-  within each input partition, so it depends on how the input is split.
 * Rows are matched to predictions by an id join, so an id on k rows of a
   split counts k * k times, and the training accuracy adds the test split's
   true negatives.
 
-Input is the table of export lines.  The lines are taken in export order
-(file name, then line number) as one concatenated file.  Lines that the
-original parser could not read at all (fewer than 15 fields, or an id, age,
-fnlwgt or hours field that is not a plain integer) would have stopped that
-job; they are left out here and counted.  Ids are read as 64-bit integers:
-case numbers of eleven digits would overflow the original 32-bit parser on
-every row, and reading them wide keeps the age-binned-by-id defect visible.  The input is cut into as many
-ordered partitions as a Hadoop text read would make (at least two, one per
-``block_bytes`` of text), so the per-partition random draws follow the same
-rule.
+Input is the table of export lines, without the header lines.  A line can be
+read if it has at least 15 fields of which the id, age, fnlwgt and hours are
+64-bit integers, spaces around them aside.  All others are left out and
+counted.  The 80/20 split draws by a seeded hash of a line's file and number, so
+it is the same in every run and however the input is partitioned.
 
 The confusion counts of the id join are computed without forming the
 pairs: per (split, id), the join yields ``a_l * p_m`` pairs of actual label
@@ -32,8 +25,6 @@ joined counts with one grouped aggregation.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -41,6 +32,7 @@ from gainwood.operators.metrics import id_join_confusion
 from gainwood.operators.prepare import bucketize, collect_cuts, quartile_cuts
 from gainwood.operators.tree import fit_trees, walk
 from gainwood.session import cut_lineage
+from gainwood.sources.census_csv import HEADER
 from gainwood.sources.tables import read_table
 
 POSITIVE = ">50K"
@@ -57,14 +49,12 @@ FEATURE_FIELDS = [
 CUT_SOURCE = {"age": "id", "fnlwgt": "fnlwgt", "hours_per_week": "hours_per_week"}
 MIN_FIELDS = 15
 SPLIT_SEED = 1
-TRAIN_WEIGHT = 0.8
-# A local Hadoop file system reads text in 32 MiB blocks.
-BLOCK_BYTES = 32 * 1024 * 1024
+TRAIN_PERCENT = 80
 
 
-def _java_int(text: Column, type_name: str = "int") -> Column:
-    """Integer value of a field as a strict integer parser reads it; NULL where it would fail."""
-    return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast(type_name))
+def _integer(text: Column) -> Column:
+    """64-bit integer value of a field, spaces around it aside; NULL where it is none."""
+    return F.when(F.trim(text).rlike(r"\A[+-]?[0-9]+\z"), F.trim(text).try_cast("bigint"))
 
 
 def read_like_legacy(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -74,10 +64,8 @@ def read_like_legacy(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``id`` (field 0 as text), the integer ``id_num``, ``age``, ``fnlwgt`` and
     ``hours_per_week``, and ``label`` (the last field).
     """
-    text = F.regexp_replace(F.col("line"), "\r$", "")
-    ordered = lines.select("file_name", "line_no", text.alias("text"))
-    first = ordered.agg(F.min_by("text", F.struct("file_name", "line_no")).alias("header"))
-    body = ordered.join(F.broadcast(first), F.col("text") != F.col("header")).drop("header")
+    text = F.coalesce(F.regexp_replace("line", r"\r\z", ""), F.lit(""))
+    body = lines.select("file_name", "line_no", text.alias("text")).where(F.col("text") != HEADER)
     # a split at every comma that drops trailing empty fields
     fields = F.split(F.regexp_replace(F.col("text"), ",+$", ""), ",", -1)
     parsed = body.withColumn("fields", fields).select(
@@ -85,8 +73,8 @@ def read_like_legacy(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         "line_no",
         "fields",
         F.try_element_at("fields", F.lit(ID_FIELD + 1)).alias("id"),
-        _java_int(F.try_element_at("fields", F.lit(ID_FIELD + 1)), "bigint").alias("id_num"),
-        *[_java_int(F.try_element_at("fields", F.lit(pos + 1))).alias(name)
+        _integer(F.try_element_at("fields", F.lit(ID_FIELD + 1))).alias("id_num"),
+        *[_integer(F.try_element_at("fields", F.lit(pos + 1))).alias(name)
           for name, pos in FEATURE_FIELDS if name in CUT_SOURCE],
         F.try_element_at("fields", F.lit(-1)).alias("label"),
     )
@@ -105,11 +93,10 @@ def _ratio(num: Column, den: Column) -> Column:
     )
 
 
-def legacy_train_evaluate(lines: DataFrame, max_depth: int = 7, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def legacy_train_evaluate(lines: DataFrame, max_depth: int = 7) -> DataFrame:
     """The original job's printed figures: one row for 'test' and one for 'train'.
 
-    Columns: split, n_rows, n_positive (training rows only, as printed), tp,
-    fp, fn, tn, precision, recall, accuracy, f1 and n_unreadable_lines.
+    Columns: split, n_rows, n_positive, tp, fp, fn, tn, precision, recall, accuracy, f1 and n_unreadable_lines.
     """
     rows, unreadable = read_like_legacy(lines)
     rows = cut_lineage(rows, "legacy-rows")
@@ -124,14 +111,9 @@ def legacy_train_evaluate(lines: DataFrame, max_depth: int = 7, block_bytes: int
           for name, pos in FEATURE_FIELDS],
     )
     binned = bucketize(typed, cuts)
-    # per-partition random draws in file order, over as many partitions as a text read makes
-    # bytes of the whole text, every line and its line break, as a text read splits it
-    size = lines.agg(F.sum(F.octet_length("line") + 1)).first()[0] or 0
-    n_parts = max(2, math.ceil(size / block_bytes))
-    ordered = binned.repartitionByRange(n_parts, "file_name", "line_no").sortWithinPartitions("file_name", "line_no")
-    draw = F.rand(SPLIT_SEED)
+    draw = F.pmod(F.xxhash64(F.lit(SPLIT_SEED), "file_name", "line_no"), F.lit(100))
     split_rows = cut_lineage(
-        ordered.withColumn("split", F.when(draw < TRAIN_WEIGHT, F.lit("train")).otherwise(F.lit("test"))),
+        binned.withColumn("split", F.when(draw < TRAIN_PERCENT, F.lit("train")).otherwise(F.lit("test"))),
         "legacy-split",
     )
     train = split_rows.where(F.col("split") == "train")
@@ -156,7 +138,7 @@ def legacy_train_evaluate(lines: DataFrame, max_depth: int = 7, block_bytes: int
     return both.select(
         "split",
         "n_rows",
-        F.when(F.col("split") == "train", F.col("n_positive")).alias("n_positive"),
+        "n_positive",
         "tp", "fp", "fn", "tn",
         precision.alias("precision"),
         recall.alias("recall"),

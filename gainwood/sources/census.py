@@ -66,8 +66,8 @@ def prepared_respondents(spark: SparkSession, base_dir: str) -> tuple[DataFrame,
 def with_state(df: DataFrame, tracts_df: DataFrame) -> DataFrame:
     """Attach each row's state through ``tract_id``; NULL or unknown tracts give NULL.
 
-    ``tracts`` has a fixed size (one row per census tract), so it is broadcast;
-    the join is map-side and the hot tract causes no skew.
+    ``tracts`` holds one row per census tract.  Spark broadcasts it while its bytes
+    stay under the session's threshold; beyond it, adaptive execution splits the hot tract.
     """
     states = tracts_df.select(F.col("tract_id").alias("_tract"), "state")
-    return df.join(F.broadcast(states), F.col("tract_id") == F.col("_tract"), "left").drop("_tract")
+    return df.join(states, F.col("tract_id") == F.col("_tract"), "left").drop("_tract")

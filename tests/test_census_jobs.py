@@ -243,3 +243,8 @@ def test_forest_trees_equal_single_fits(spark, small):
         assert r["n_nodes"] == len(at)
         assert r["n_leaves"] == sum(n["split_feature"] is None for n in at)
         assert r["n_rows"] == sum(n["n_rows"] for n in at)
+
+
+def test_tree_read_back_scores_as_fitted(spark, small, duck):
+    got = _bag(census.tree_model_round_trip(spark, small).collect())
+    assert got == _bag(duck.execute(census_tree_sql.all_sql()["tree_predict"]).fetchall())

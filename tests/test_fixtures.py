@@ -7,7 +7,8 @@ from gainwood.operators.forest import subspace_features, tally_votes, two_class_
 from gainwood.operators.metrics import split_metrics
 from gainwood.operators.prepare import bucketize, collect_cuts, quartile_cuts, with_split
 from gainwood.operators.stats import best_split, rank_by_cond_entropy, table_scores
-from gainwood.operators.tree import fit_trees, walk
+from gainwood.operators.tree import TreeModel, fit_trees, walk
+from gainwood.plans.census import quartile_cuts_approx
 from gainwood.sources.delimited import read_delimited
 
 WEATHER = [
@@ -120,12 +121,12 @@ def test_quartile_fixtures(spark):
         assert out == buckets
 
 
-def test_quartile_narrowing_matches_window(spark):
-    """Forcing the sketch-bracket path on a column with many values gives the same cuts."""
+def test_quartiles_are_exact_with_a_coarse_sketch(spark):
+    """A sketch that errs by several ranks still brackets the exact cuts."""
     rows = [(i, (i * 7919) % 1009 + (i % 3)) for i in range(3000)] + [(5000, None)]
     df = spark.createDataFrame(rows, "id bigint, x int")
     exact = collect_cuts(quartile_cuts(df, ["x"]))
-    narrowed = collect_cuts(quartile_cuts(df, ["x"], max_window_values=50, grid_steps=20))
+    narrowed = collect_cuts(quartile_cuts(df, ["x"], accuracy=50))
     values = sorted(v for _, v in rows if v is not None)
     expected = tuple(float(values[int(len(values) * p)]) for p in (0.25, 0.5, 0.75))
     assert exact["x"] == expected
@@ -200,7 +201,51 @@ def test_csv_edge_cases(spark, tmp_path):
     path = tmp_path / "edge.csv"
     path.write_text('id,a,y\n1,?,p\nid,a,y\n2, b,\n3,"c,d",n\n')
     rows = sorted(tuple(r) for r in read_delimited(spark, str(path)).collect())
-    assert rows == [("1", "?", "p"), ("2", " b", ""), ("3", "c,d", "n")]
+    assert rows == [("1", "?", "p", None), ("2", " b", "", None), ("3", "c,d", "n", None)]
+
+
+def test_csv_keeps_fields_beyond_the_header(spark, tmp_path):
+    # made-up lines: a carriage return inside a line before a further field, a short line, line ends of two bytes
+    path = tmp_path / "extra.csv"
+    path.write_bytes(b"id,a,y\r\n1,x,p\r,more\r\n2,b\r\nid,a,y\r\n3,c,n\r\n")
+    out = read_delimited(spark, str(path))
+    assert out.columns == ["id", "a", "y", "irregular_line"]
+    rows = {r["id"]: r for r in out.collect()}
+    assert len(rows) == out.count() == 3
+    assert rows["1"]["irregular_line"].rstrip("\r") == "1,x,p\r,more"
+    assert rows["2"]["irregular_line"].rstrip("\r") == "2,b" and rows["2"]["y"] == ""
+    assert tuple(rows["3"]) == ("3", "c", "n", None)
+
+
+def test_approximate_cuts_of_few_values(spark, tmp_path):
+    df = spark.createDataFrame([(v, v, v) for v in range(1, 9)], "age int, fnlwgt int, hours_per_week int")
+    df.write.parquet(str(tmp_path / "respondents.parquet"))
+    for row in quartile_cuts_approx(spark, str(tmp_path)).collect():
+        assert (row["n"], row["q1"], row["q2"], row["q3"]) == (8, 3, 5, 7)
+
+
+def test_saved_tree_scores_as_the_fitted_one(spark, tmp_path):
+    values = [None, "", "?", " a", "A", "a,b", "x" * 500]
+    rows = [(i, values[i % 7], i % 3, "p" if i % 7 in (0, 3, 5) else "n") for i in range(70)]
+    df = spark.createDataFrame(rows, "id bigint, a string, b int, y string")
+    model = fit_trees(df, ["a", "b"], "y")
+    model.save(str(tmp_path / "tree"))
+    again = TreeModel.load(spark, str(tmp_path / "tree"), "y")
+    assert again.features == model.features and again.level_sizes == model.level_sizes
+    want = sorted(map(tuple, walk(model, df, ["id"]).collect()))
+    assert sorted(map(tuple, walk(again, df, ["id"]).collect())) == want
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:  # large models are joined by a shuffle
+        assert sorted(map(tuple, walk(again, df, ["id"]).collect())) == want
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.mark.parametrize("label", [None, ""])
+def test_fitting_rejects_missing_labels(spark, label):
+    df = spark.createDataFrame([(1, "p"), (2, label)], "a int, y string")
+    with pytest.raises(ValueError, match="labelled"):
+        fit_trees(df, ["a"], "y")
 
 
 def test_hash_split_is_partition_independent(spark):

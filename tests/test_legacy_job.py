@@ -47,14 +47,15 @@ def test_reading_follows_the_original_parser(spark):
     assert all(r["fields"][0] != "id" for r in got.values())
     bad_text = {r["fields"][1] if len(r["fields"]) > 1 else "" for r in bad.collect()}
     # the quoted comma before fnlwgt shifts ' inc"' into the fnlwgt field, which cannot be read
-    assert bad_text == {" 38", "forty", "", "33"}
+    assert bad_text == {"forty", "", "33"}
     by_id = {r["id"]: r for r in got.values()}
     assert by_id["500"]["label"] == "Aldoria"          # trailing empty label vanished
     assert by_id["501"]["label"] == ">50K"
     assert len(by_id["501"]["fields"]) == 17           # the quoted comma splits the field
     assert by_id["501"]["hours_per_week"] == 0         # and shifts capital-loss into the hours field
     assert by_id["504"]["label"] == "<=50K"            # the carriage return is dropped
-    assert len(got) == 60 + 3 + 7
+    assert by_id["502"]["age"] == 38                   # spaces around a number do not matter
+    assert len(got) == 60 + 4 + 7
 
 
 def test_id_join_counts_equal_the_explicit_join(spark):
@@ -75,9 +76,9 @@ def test_figures_keep_the_leaked_accuracy(spark):
     lines = spark.createDataFrame(_lines(), LINE_SCHEMA)
     out = {r["split"]: r for r in legacy_train_evaluate(lines, max_depth=3).collect()}
     train, test = out["train"], out["test"]
-    assert train["n_rows"] + test["n_rows"] == 70
-    assert test["n_positive"] is None and train["n_positive"] >= 0
-    assert train["n_unreadable_lines"] == 4
+    assert train["n_rows"] + test["n_rows"] == 71
+    assert test["n_positive"] + train["n_positive"] == lines.where("line LIKE '%,>50K' AND line NOT LIKE '%forty%' AND line NOT LIKE '%self, inc%'").count()
+    assert train["n_unreadable_lines"] == 3
     cells = train["tp"] + train["fp"] + train["fn"] + train["tn"]
     assert train["accuracy"] == pytest.approx((train["tp"] + test["tn"]) / cells)
     t_cells = test["tp"] + test["fp"] + test["fn"] + test["tn"]
@@ -92,3 +93,13 @@ def test_age_is_binned_with_the_id_cuts(spark):
     lines = spark.createDataFrame(_lines(), LINE_SCHEMA)
     rows, _ = read_like_legacy(lines)
     assert rows.agg(F.max("age")).first()[0] < rows.agg(F.min("id_num")).first()[0]
+
+
+def test_split_is_the_same_in_every_run_and_partitioning(spark):
+    rows = [(n, f"survey_extract_{n % 3}.csv", n, _line(n, 20 + n % 50, "private", 50000 + n, "masters", "married", "sales", 40, ">50K" if n % 4 else "<=50K"))
+            for n in range(4000)]
+    lines = spark.createDataFrame(rows, LINE_SCHEMA)
+    first = sorted(map(tuple, legacy_train_evaluate(lines, max_depth=1).collect()))
+    assert sorted(map(tuple, legacy_train_evaluate(lines.repartition(7), max_depth=1).collect())) == first
+    n_train = dict((r[0], r[1]) for r in first)["train"]
+    assert abs(n_train - 3200) <= 2 * math.sqrt(4000)
