@@ -4,13 +4,16 @@ Each different line gets a MinHash signature of its character shingles.  Lines t
 band of it are compared by their exact Jaccard similarity, and those similar enough are joined into
 components, of which one line stays: the first, by document and place.
 
-Within a band, lines are ordered by signature and each is compared with the one before it and with the
-band's first, so a large group of alike lines costs two comparisons a line and never meets in one task's
-memory.  Every line takes part in eight bands.
+Lines that share a band are ordered by their next band, which puts the likeliest pairs side by side.  Each
+is compared with the one before it, with the first line of the band, and with the first that shares both
+bands: at most three comparisons a line and band.  The order is cut into ranges of equal size, so a band
+that many lines share is spread over tasks.  Every line takes part in eight bands.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -137,12 +140,56 @@ def similarities(left: pa.Array, right: pa.Array, size: int = SHINGLE) -> np.nda
     return shared / np.maximum(total - shared, 1)
 
 
+def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs from rows in order of ``band``, ``near`` and ``line``.
+
+    A band can begin in an earlier partition or go on in a later one: the first line seen of a partition's
+    first and last band comes out with a null ``other``.
+    """
+    before = band_first = near_first = last_band = last_near = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        band, near, line = (batch.column(c).to_numpy() for c in ("band", "near", "line"))
+        opens = last_band is None
+        if opens:
+            before, band_first, near_first, last_band, last_near = line[0], line[0], line[0], band[0], near[0]
+        new_band = band != np.append(last_band, band[:-1])
+        new_near = new_band | (near != np.append(last_near, near[:-1]))
+        previous = np.append(before, line[:-1])
+        of_band, of_near = (
+            np.append(held, line)[np.maximum.accumulate(np.where(new, np.arange(1, len(line) + 1), 0))]
+            for held, new in ((band_first, new_band), (near_first, new_near)))
+        others = [(previous, ~new_band), (of_band, of_band != previous), (of_near, (of_near != previous) & (of_near != of_band))]
+        chosen = [(line[use & (line != other)], other[use & (line != other)]) for other, use in others]
+        if opens:
+            yield _pairs(line[:1], None, band[:1])
+        yield _pairs(np.concatenate([a for a, _ in chosen]), np.concatenate([b for _, b in chosen]), None)
+        before, band_first, near_first, last_band, last_near = line[-1], of_band[-1], of_near[-1], band[-1], near[-1]
+    if last_band is not None:
+        yield _pairs(np.array([band_first]), None, np.array([last_band]))
+
+
+def _pairs(line: np.ndarray, other: np.ndarray | None, band: np.ndarray | None) -> pa.RecordBatch:
+    columns = [pa.nulls(len(line), pa.int64()) if c is None else pa.array(c, pa.int64()) for c in (line, other, band)]
+    return pa.RecordBatch.from_arrays(columns, ["line", "other", "band"])
+
+
+def candidate_pairs(different: DataFrame) -> DataFrame:
+    """``line`` and ``other`` for lines worth comparing; the lines of a band are connected over its pairs."""
+    spread = different.select("line", "bands", F.posexplode("bands").alias("k", "band")).selectExpr("line", "band", "bands[(k + 1) % size(bands)] AS near")
+    order = ["band", "near", "line"]
+    found = cut_lineage(spread.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_neighbours, "line long, other long, band long"), "band-pairs")
+    # one or two rows a partition: where ranges cut a band, its parts are chained
+    chained = found.where("other IS NULL").selectExpr("line", "lag(line) OVER (PARTITION BY band ORDER BY line) AS other").where("line != other")
+    pairs = cut_lineage(found.where("other IS NOT NULL").select("line", "other").union(chained).distinct(), "line-pairs")
+    remove_written(different.sparkSession, found)
+    return pairs
+
+
 def similar_lines(docs: DataFrame, different: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Links between different lines (``line``, ``bands``, ``doc_id`` where it occurs) of at least ``similarity``."""
-    spread = different.select("line", F.explode("bands").alias("band"))
-    paired = spread.selectExpr("line", "lag(line) OVER (PARTITION BY band ORDER BY line) AS before", "first(line) OVER (PARTITION BY band ORDER BY line) AS first")
-    pairs = paired.where("before IS NOT NULL").select("line", F.explode(F.array_distinct(F.array("before", "first"))).alias("other")).distinct()
-    pairs = cut_lineage(pairs, "line-pairs")
+    pairs = candidate_pairs(different)
     named = pairs.select("line").union(pairs.select("other")).distinct()
     holders = named.join(different.select("line", "doc_id"), "line").select("doc_id").distinct()
     texts = _line_texts(docs.join(holders, "doc_id", "left_semi")).join(named, "line", "left_semi").dropDuplicates(["line"])
