@@ -50,21 +50,14 @@ def _lines(column: pa.Array, lower: bool = False) -> tuple[Runs, np.ndarray]:
 def shingle_hashes(lines: Runs, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all stretches of ``size`` characters of each line, and the line of each; a shorter line is one stretch."""
     data = lines.texts.data
-    owner = np.full(len(data) + 1, -1, np.int32)
-    length = lines.end - lines.start
-    begin = np.cumsum(length) - length
-    owner[np.repeat(lines.start - begin, length) + np.arange(length.sum())] = np.repeat(np.arange(len(lines), dtype=np.int32), length)
-    start = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
-    end = start[size:]
-    start = start[:len(end)]
-    whole = owner[start] >= 0
-    start, end = start[whole], end[whole]
-    line = owner[start]
-    inside = end <= lines.end[line]
-    start, end, line = start[inside], end[inside], line[inside]
-    short = np.flatnonzero(np.bincount(line, minlength=len(lines)) == 0)
-    hashes = lines.texts.hash(np.concatenate([start, lines.start[short]]), np.concatenate([end, lines.end[short]]))
-    return hashes, np.concatenate([line, short.astype(np.int32)])
+    places = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))  # where characters begin
+    first, last = np.searchsorted(places, lines.start), np.searchsorted(places, lines.end)
+    count = np.maximum(last - first - size + 1, 0)
+    number = np.arange(len(lines), dtype=np.int32)
+    at = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+    hashes = lines.texts.hash_between(places, size)[at] if len(at) else np.zeros(0, np.uint64)
+    short = np.flatnonzero(count == 0)
+    return np.concatenate([hashes, lines.texts.hash(lines.start[short], lines.end[short])]), np.concatenate([np.repeat(number, count), number[short]])
 
 
 def signatures(lines: Runs, size: int, places: int) -> np.ndarray:

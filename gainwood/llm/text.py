@@ -69,13 +69,25 @@ class Texts:
         self.bounds = bounds - bounds[0]
         self._sums: np.ndarray | None = None
 
-    def hash(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """64-bit hashes of the byte stretches ``start`` to ``end`` (exclusive)."""
+    def _running(self) -> tuple[np.ndarray, np.ndarray]:
+        """The running sum of weighted bytes, and what brings a difference of it back to the first byte's weight."""
         up, down = _power_tables(len(self.data) + 1)
         if self._sums is None:
             self._sums = np.zeros(len(self.data) + 1, np.uint64)
             np.cumsum(_BYTE_VALUES[self.data] * up[:len(self.data)], out=self._sums[1:])
-        return mixed((self._sums[end] - self._sums[start]) * down[start])
+        return self._sums, down[:len(self.data) + 1]
+
+    def hash(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """64-bit hashes of the byte stretches ``start`` to ``end`` (exclusive)."""
+        sums, down = self._running()
+        return mixed((sums[end] - sums[start]) * down[start])
+
+    def hash_between(self, places: np.ndarray, size: int) -> np.ndarray:
+        """``hash`` of the stretches from each of the ascending ``places`` to the one ``size`` places on."""
+        sums, down = self._running()
+        if len(places) < len(sums):
+            sums, down = sums[places], down[places]
+        return mixed((sums[size:] - sums[:-size]) * down[:-size])
 
     def runs(self, member: np.ndarray) -> Runs:
         """Maximal stretches of bytes for which the 256-entry table ``member`` holds, within each text."""
