@@ -8,6 +8,10 @@ Lines that share a band are ordered by their next band, which puts the likeliest
 is compared with the one before it, with the first line of the band, and with the first that shares both
 bands: at most three comparisons a line and band.  The order is cut into ranges of equal size, so a band
 that many lines share is spread over tasks.  Every line takes part in eight bands.
+
+That leaves pairs out where more than two lines share a band.  Such lines are searched exactly: two lines are
+alike only if they share one of the rarest shingles of both, and lines already joined are not compared again.
+What a template gives to thousands of lines is not rare, so it brings no two of them together.
 """
 
 from __future__ import annotations
@@ -21,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gainwood.llm.components import components
-from gainwood.llm.text import SPACES, Runs, Texts, mixed, over_slices
+from gainwood.llm.text import SPACES, Runs, Texts, mixed, over_slices, slices
 from gainwood.session import cut_lineage, remove_written
 
 SHINGLE = 9
@@ -34,6 +38,8 @@ SLICE_BYTES = 1 << 20
 #: Bits of a shingle's hash where rows are compared; a slice has fewer than 2^21 rows.
 _ROW_SHIFT = np.uint64(43)
 _EMPTY = np.uint64((1 << 64) - 1)
+#: Counters for how common shingles are; shingles that share one only seem more common than they are.
+_COUNTER_BITS = 22
 
 
 def _lines(column: pa.Array, lower: bool = False) -> tuple[Runs, np.ndarray]:
@@ -118,16 +124,18 @@ def _line_texts(docs: DataFrame) -> DataFrame:
     return _rows(docs).mapInArrow(over_slices("text", work, SLICE_BYTES), "line long, line_text string")
 
 
+def _shingle_sets(column: pa.Array, size: int) -> np.ndarray:
+    """The different shingles of each row of a column of lines, ascending: the row in front of the shingle's hash."""
+    texts = Texts(column, lower=True)
+    hashes, row = shingle_hashes(Runs(texts, texts.bounds[:-1], texts.bounds[1:], np.arange(texts.n)), size)
+    # one quick sort brings equal shingles of a row together
+    keys = np.sort(row.astype(np.uint64) << _ROW_SHIFT | hashes >> np.uint64(64) - _ROW_SHIFT)
+    return keys[np.append(True, keys[1:] != keys[:-1])[:len(keys)]]
+
+
 def similarities(left: pa.Array, right: pa.Array, size: int = SHINGLE) -> np.ndarray:
     """Exact Jaccard similarity of the character shingles of two columns of lines, row by row."""
-    sets = []
-    for column in (left, right):
-        texts = Texts(column, lower=True)
-        hashes, row = shingle_hashes(Runs(texts, texts.bounds[:-1], texts.bounds[1:], np.arange(texts.n)), size)
-        # the row in front of the hash: one quick sort brings equal shingles of a row together
-        keys = np.sort(row.astype(np.uint64) << _ROW_SHIFT | hashes >> np.uint64(64) - _ROW_SHIFT)
-        sets.append(keys[np.append(True, keys[1:] != keys[:-1])[:len(keys)]])
-    keys = np.sort(np.concatenate(sets))
+    keys = np.sort(np.concatenate([_shingle_sets(left, size), _shingle_sets(right, size)]))
     both = keys[1:][keys[1:] == keys[:-1]]
     shared, total = (np.bincount((k >> _ROW_SHIFT).astype(np.int64), minlength=len(left)) for k in (both, keys))
     return shared / np.maximum(total - shared, 1)
@@ -180,19 +188,112 @@ def candidate_pairs(different: DataFrame) -> DataFrame:
     return pairs
 
 
-def similar_lines(docs: DataFrame, different: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Links between different lines (``line``, ``bands``, ``doc_id`` where it occurs) of at least ``similarity``."""
-    pairs = candidate_pairs(different)
+def _texts_of(docs: DataFrame, different: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``line`` and ``line_text`` of every line that ``pairs`` names."""
     named = pairs.select("line").union(pairs.select("other")).distinct()
     holders = named.join(different.select("line", "doc_id"), "line").select("doc_id").distinct()
-    texts = _line_texts(docs.join(holders, "doc_id", "left_semi")).join(named, "line", "left_semi").dropDuplicates(["line"])
+    return _line_texts(docs.join(holders, "doc_id", "left_semi")).join(named, "line", "left_semi").dropDuplicates(["line"])
+
+
+def _alike(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """The rows of ``pairs`` whose ``line`` and ``other`` have at least ``similarity``."""
+    columns = pairs.columns
     sides = pairs.join(texts.withColumnRenamed("line_text", "left"), "line").join(texts.select(F.col("line").alias("other"), F.col("line_text").alias("right")), "other")
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         alike = similarities(batch.column("left"), batch.column("right")) >= similarity
-        return batch.select(["line", "other"]).filter(pa.array(alike))
+        return batch.select(columns).filter(pa.array(alike))
+
+    return sides.select(*columns, "left", "right").mapInArrow(over_slices("left", work, SLICE_BYTES), pairs.schema)
+
+
+def _crowded(different: DataFrame, roots: DataFrame) -> DataFrame:
+    """``line`` and ``root`` of the lines that share a band with two or more others, not all of them joined yet."""
+    banded = different.select("line", F.explode("bands").alias("band"))
+    busy = cut_lineage(banded.groupBy("band").count().where("count > 2").select("band"), "busy-bands")
+    rooted = banded.join(busy, "band").join(roots.withColumnRenamed("node", "line"), "line", "left").withColumn("root", F.coalesce("root", "line"))
+    rooted = cut_lineage(rooted, "busy-lines")
+    open_bands = rooted.groupBy("band").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least != most").select("band")
+    out = cut_lineage(rooted.join(open_bands, "band", "left_semi").select("line", "root").distinct(), "crowded-lines")
+    remove_written(different.sparkSession, busy)
+    remove_written(different.sparkSession, rooted)
+    return out
+
+
+def _shingle_counts(lines: DataFrame) -> np.ndarray:
+    """How many of the lines hold a shingle, by the first bits of its hash; never too few."""
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(1 << _COUNTER_BITS, np.int64)
+        for batch in batches:
+            for part in slices(batch, "line_text", SLICE_BYTES):
+                np.add.at(seen, _counter(_shingle_sets(part.column("line_text"), SHINGLE)), 1)
+        at = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(seen[at])], ["counter", "n"])
+
+    table = lines.select("line_text").mapInArrow(work, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).where("n > 1").toArrow()
+    out = np.ones(1 << _COUNTER_BITS, np.int64)
+    out[table.column("counter").to_numpy()] = table.column("n").to_numpy()
+    return out
 
-    return sides.select("line", "other", "left", "right").mapInArrow(over_slices("left", work, SLICE_BYTES), "line long, other long")
+
+def _counter(keys: np.ndarray) -> np.ndarray:
+    return (keys << np.uint64(64) - _ROW_SHIFT >> np.uint64(64 - _COUNTER_BITS)).astype(np.int64)
+
+
+def rare_shingle_pairs(lines: DataFrame, similarity: float) -> DataFrame:
+    """All pairs of ``lines`` (``line``, ``root``, ``line_text``) with different roots that can have ``similarity``.
+
+    The pairs have ``line``, ``other``, ``root`` and ``other_root``.  With shingles in one order for all lines,
+    rare ones first, the first that two lines share must leave enough places after it in both for all that
+    they have to share.  So each line is looked up by its first few shingles, the shorter line of a pair by
+    fewer still.  Of the lines with one shingle, those of the commonest root are compared with the others only.
+    """
+    counts = _shingle_counts(lines)
+
+    def work(batch: pa.RecordBatch) -> pa.RecordBatch:
+        keys = _shingle_sets(batch.column("line_text"), SHINGLE)
+        row, common = (keys >> _ROW_SHIFT).astype(np.int64), counts[_counter(keys)]
+        order = np.lexsort((keys, common, row))
+        size = np.bincount(row, minlength=batch.num_rows)
+        places = size[row] - np.arange(len(row)) + (np.cumsum(size) - size)[row]
+        use = (places >= similarity * size[row] - 1e-6) & (common[order] > 1)
+        row, keys, places = row[use], keys[order][use], places[use]
+        shingle = (keys << np.uint64(64) - _ROW_SHIFT).view(np.int64)
+        return pa.RecordBatch.from_arrays(
+            [batch.column("line").take(pa.array(row)), batch.column("root").take(pa.array(row)), pa.array(shingle), pa.array(size[row]), pa.array(places)],
+            ["line", "root", "shingle", "size", "places"])
+
+    keys = cut_lineage(lines.select("line", "root", "line_text").mapInArrow(over_slices("line_text", work, SLICE_BYTES), "line long, root long, shingle long, size long, places long"), "rare-shingles")
+    main = keys.groupBy("shingle", "root").count().groupBy("shingle").agg(F.max_by("root", "count").alias("main"), F.count("*").alias("roots")).where("roots > 1")
+    placed = keys.join(main.select("shingle", "main"), "shingle")
+    share = similarity / (1 + similarity)  # of the sizes of two lines together, what they must have in common
+    shorter = placed.where(F.col("places") >= 2 * share * F.col("size") - 1e-6).withColumn("apart", F.expr("root != main")).drop("main")
+    longer = placed.select(
+        "shingle", F.explode(F.expr("IF(root != main, array(true, false), array(true))")).alias("apart"),
+        *(F.col(c).alias(f"other_{c}") for c in ("line", "root", "size", "places")))
+    met = shorter.join(longer, ["shingle", "apart"]).where("root != other_root AND (size < other_size OR size = other_size AND line < other_line)")
+    met = met.where(F.least("places", "other_places") >= share * (F.col("size") + F.col("other_size")) - 1e-6)
+    pairs = cut_lineage(met.selectExpr("line", "other_line AS other", "root", "other_root").distinct(), "rare-pairs")
+    remove_written(lines.sparkSession, keys)
+    return pairs
+
+
+def groups_of_lines(docs: DataFrame, different: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """``line`` and ``root`` of the different lines (``line``, ``bands``, ``doc_id`` where it occurs) joined to a smaller one."""
+    spark = docs.sparkSession
+    pairs = candidate_pairs(different)
+    texts = cut_lineage(_texts_of(docs, different, pairs), "line-texts")
+    roots = components(_alike(pairs, texts, similarity))
+    crowded = _crowded(different, roots)
+    further = rare_shingle_pairs(crowded.join(texts, "line"), similarity)
+    joined = components(_alike(further, texts, similarity).select("root", "other_root")).toDF("root", "top")
+    # roots that were joined to others are lines of their own, too
+    members = roots.select(F.col("node").alias("line"), "root").union(joined.select("root", "root"))
+    out = cut_lineage(members.join(joined, "root", "left").select("line", F.coalesce("top", "root").alias("root")), "line-groups")
+    for table in (pairs, texts, crowded, further):
+        remove_written(spark, table)
+    return out
 
 
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -207,7 +308,7 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     lines = cut_lineage(_line_table(docs), "lines")
     different = lines.groupBy("line").agg(F.min(F.struct("doc_id", "line_no")).alias("at"), F.first("bands").alias("bands"))
     different = cut_lineage(different.select("line", "at", "at.doc_id", "bands"), "different-lines")
-    roots = components(similar_lines(docs, different, similarity)).withColumnRenamed("node", "line")
+    roots = groups_of_lines(docs, different, similarity)
     rooted = different.select("line", "at").join(roots, "line", "left").withColumn("root", F.coalesce("root", "line"))
     stays = rooted.groupBy("root").agg(F.min("at").alias("stays"))
     kept = rooted.join(stays, "root").where("at = stays").select("at.doc_id", "at.line_no", F.lit(True).alias("kept"))
