@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gainwood.llm.text import Runs, Texts, over_slices
@@ -25,6 +25,8 @@ AFFIX = 3
 #: Words of a text that form one chain; longer texts are several.
 CHAIN = 64
 SAMPLE_TEXTS = 2000
+#: Texts of a language that are learned from even if the sample holds fewer.
+LEAST_TEXTS = 20
 STRETCHES = 4
 STRETCH_WORDS = 32
 UNKNOWN = "und"
@@ -155,15 +157,25 @@ def _stretches(batch: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def fit_language_model(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS, rounds: int = 40, rate: float = 0.1, penalty: float = 1e-6) -> LanguageModel:
-    """Learn from at most ``sample_texts`` rows of ``labelled`` (``doc_id``, ``text``, ``lang``), chosen by a hash.
+    """Learn from about ``sample_texts`` rows of ``labelled`` (``doc_id``, ``text``, ``lang``), chosen by a hash.
 
+    Languages that are rare among these get rows of their own, so that the model knows every language.
     Rows with a null text or language are left out.  Without any row the model predicts ``und``.
     """
     rows = labelled.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang")).dropna(subset=["text", "lang"])
     last = rows.select(F.xxhash64("doc_id").alias("draw")).orderBy("draw").limit(sample_texts).agg(F.max("draw")).first()[0]
-    chosen = rows.where(F.xxhash64("doc_id") <= F.lit(last)).mapInArrow(over_slices("text", _stretches), "lang string, words array<string>")
-    # rows that repeat one id share its hash: the limit keeps them within the sample's size
-    stretches = sorted(((r.lang, r.words) for r in chosen.limit(sample_texts * STRETCHES).toLocalIterator()), key=str)
+    by_draw = Window.partitionBy("lang").orderBy("draw")
+    firsts = rows.select("lang", F.xxhash64("doc_id").alias("draw")).withColumn("place", F.row_number().over(by_draw)).where(F.col("place") <= LEAST_TEXTS)
+    rare = firsts.groupBy("lang").agg(F.max("draw").alias("last"), F.count("*").alias("n")).where((F.col("last") > F.lit(last)) | (F.col("n") < LEAST_TEXTS)).collect()
+    cut = lambda some: some.mapInArrow(over_slices("text", _stretches), "lang string, words array<string>")
+    # rows that repeat one id share its hash: the limits keep them within the sample's size
+    common = rows.where(~F.col("lang").isin([r.lang for r in rare])) if rare else rows
+    found = cut(common.where(F.xxhash64("doc_id") <= F.lit(last))).limit(sample_texts * STRETCHES)
+    if rare:
+        own_last = F.create_map(*(F.lit(x) for r in rare for x in (r.lang, r.last)))[F.col("lang")]
+        place = F.row_number().over(Window.partitionBy("lang").orderBy("words"))
+        found = found.union(cut(rows.where(F.xxhash64("doc_id") <= own_last)).withColumn("place", place).where(F.col("place") <= LEAST_TEXTS * STRETCHES).drop("place"))
+    stretches = sorted(((r.lang, r.words) for r in found.toLocalIterator()), key=str)
     labels = sorted({language for language, _ in stretches})
     weights, transition = np.zeros((1 << BITS, len(labels)), np.float32), np.zeros((len(labels), len(labels)))
     if not labels:
