@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gainwood.llm.text import Texts, over_slices, windows
+from gainwood.session import cut_lineage, remove_written
 
 LEAST_TILE = 5
 LEAST_COVERAGE = 0.5
@@ -106,15 +107,15 @@ class PassageIndex:
                     yield int(text[a]), int(item[a]), covered
 
 
-def _item_blocks(benchmark: DataFrame, shortest: int, block_bytes: int) -> Iterator[PassageIndex]:
-    """Indexes of all benchmark items, a bounded number of bytes at a time."""
+def _item_blocks(benchmark: DataFrame, shortest: int, block_bytes: int) -> Iterator[tuple[PassageIndex, bool]]:
+    """Indexes of all benchmark items, a bounded number of bytes at a time, and whether more can follow."""
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text")).dropna(subset=["text"])
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = -(-total // block_bytes)
     for k in range(blocks):
         block = items.where(F.pmod(F.xxhash64("text", "item_id"), F.lit(blocks)) == k).toArrow()
         if block.num_rows:
-            yield PassageIndex.of(block, shortest)
+            yield PassageIndex.of(block, shortest), k + 1 < blocks
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, least_coverage: float = LEAST_COVERAGE, shortest: int = LEAST_TILE, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -137,7 +138,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, least_coverage: flo
 
         return rows.mapInArrow(over_slices("text", work), schema)
 
-    found = [search(index) for index in _item_blocks(benchmark, shortest, block_bytes)]
+    # what one index finds is written before the next is built, so that they are never held together
+    found = [cut_lineage(search(index), "passages") if more else search(index) for index, more in _item_blocks(benchmark, shortest, block_bytes)]
     return reduce(DataFrame.union, found) if found else docs.sparkSession.createDataFrame([], schema)
 
 
@@ -152,6 +154,12 @@ def without_benchmark(docs: DataFrame, benchmark: DataFrame, least_coverage: flo
 
         return over_slices("text", work)
 
-    for index in _item_blocks(benchmark, shortest, block_bytes):
+    written = None
+    for index, more in _item_blocks(benchmark, shortest, block_bytes):
         docs = docs.mapInArrow(clean(index), docs.schema)
+        if more:  # one index at a time, as above
+            docs = cut_lineage(docs, "without-passages")
+            if written is not None:
+                remove_written(docs.sparkSession, written)
+            written = docs
     return docs
