@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gainwood.llm import decontamination, language, line_dedup, packing, quality, secrets, sharding, simhash, token_files
+from gainwood.llm import decontamination, language, line_dedup, manifest, packing, quality, secrets, sharding, simhash, token_files
 from gainwood.llm.tokens import vocabulary_file
 from gainwood.session import output_dir
 from gainwood.sources.tables import read_table
@@ -72,3 +72,18 @@ def documents_with_benchmark_passages(spark: SparkSession, folder: str) -> DataF
 def document_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """For every document with lines, how many there are and which of them repeat another line of the corpus."""
     return line_dedup.repeated_lines(read_table(spark, folder, "documents"))
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Proof of every document in the corpus's hash tree, checked against a copy in which every fifth text lost its capitals."""
+    docs = read_table(spark, folder, "documents")
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    changed = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) == 0
+    rows = docs.select(
+        "source", F.col("doc_id").alias("row_id"), manifest.row_digest(*map(F.col, fields), F.col("text")).alias("digest"),
+        F.when(changed, manifest.row_digest(*map(F.col, fields), manifest.lower_ascii(F.col("text")))).alias("changed"))
+    folded = manifest.folded(F.coalesce("changed", "digest"), F.col("path"))
+    proved = manifest.manifest(rows).select(
+        F.col("row_id").alias("doc_id"), F.col("digest").alias("leaf"), "subroot", "root",
+        manifest.proof_digest(F.col("path")).alias("proof_sha256"), folded.alias("folded_root"))
+    return proved.withColumn("verified", F.col("folded_root") == F.col("root"))
