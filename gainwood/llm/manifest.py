@@ -53,18 +53,16 @@ def _grow(nodes: DataFrame, fanout: int) -> tuple[list[DataFrame], list[DataFram
 
     Returns the runs of every level, with a column per slot, and the trees that end at every level.
     """
-    children = [f"child_{k}" for k in range(fanout)]
+    children = [F.expr(f"max(CASE WHEN place % {fanout} = {k} THEN node END) AS child_{k}") for k in range(fanout)]
+    whole = F.expr(f"sha2(concat_ws('', {', '.join(f'child_{k}.digest' for k in range(fanout))}), 256)")
     most = nodes.agg(F.max("size")).first()[0] or 0
     runs, tops = [], []
     while most:
         tops.append(nodes.where(F.col("size") == 1).select("tree", "place", "node"))
         if most == 1:
             break
-        slot = F.pmod(F.col("place"), F.lit(fanout))
-        level = nodes.where(F.col("size") > 1).groupBy("tree", F.floor(F.col("place") / fanout).alias("run"), "size").agg(
-            *[F.max(F.when(slot == k, F.col("node"))).alias(child) for k, child in enumerate(children)])
+        level = nodes.where(F.col("size") > 1).groupBy("tree", F.expr(f"place DIV {fanout} AS run"), "size").agg(*children)
         runs.append(cut_lineage(level, "manifest-level"))
-        whole = digest(*[F.col(child)["digest"] for child in children])
         nodes = runs[-1].select("tree", F.col("run").alias("place"), F.ceil(F.col("size") / fanout).alias("size"), F.struct(whole.alias("digest")).alias("node"))
         most = -(-most // fanout)
     return runs, tops
@@ -72,11 +70,13 @@ def _grow(nodes: DataFrame, fanout: int) -> tuple[list[DataFrame], list[DataFram
 
 def _children(runs: DataFrame, above: DataFrame, fanout: int) -> DataFrame:
     """The children of ``runs``, each with its siblings in front of the path that ``above`` has for its run."""
-    digests = [F.col(f"child_{k}")["digest"] for k in range(fanout)]
-    step = lambda k: F.struct(F.concat_ws("", *digests[:k]).alias("left"), F.concat_ws("", *digests[k + 1:]).alias("right"))
-    spread = F.array(*[F.struct((F.col("run") * fanout + k).alias("place"), F.col(f"child_{k}").alias("node"), step(k).alias("step")) for k in range(fanout)])
+    digests = [f"child_{k}.digest" for k in range(fanout)]
+    text = lambda digests: "concat_ws(" + ", ".join(["''", *digests]) + ")"
+    spread = ", ".join(
+        f"struct(run * {fanout} + {k} AS place, child_{k} AS node, struct({text(digests[:k])} AS left, {text(digests[k + 1:])} AS right) AS step)"
+        for k in range(fanout))
     joined = runs.join(above.select("tree", F.col("place").alias("run"), "top", "path"), ["tree", "run"])
-    return joined.select("tree", "top", "path", F.inline(spread)).where(F.col("node").isNotNull()).select(
+    return joined.selectExpr("tree", "top", "path", f"inline(array({spread}))").where(F.col("node").isNotNull()).select(
         "tree", "place", "node", "top", F.concat(F.array("step"), "path").alias("path"))
 
 

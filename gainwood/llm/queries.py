@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gainwood.llm import decontamination, language, line_dedup, manifest, packing, quality, secrets, sharding, simhash, token_files
+from gainwood.llm import decontamination, language, line_dedup, manifest, packing, quality, search, secrets, sharding, simhash, token_files, toxicity
 from gainwood.llm.tokens import vocabulary_file
 from gainwood.session import output_dir
 from gainwood.sources.tables import read_table
@@ -87,3 +87,17 @@ def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
         F.col("row_id").alias("doc_id"), F.col("digest").alias("leaf"), "subroot", "root",
         manifest.proof_digest(F.col("path")).alias("proof_sha256"), folded.alias("folded_root"))
     return proved.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def documents_for_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that rank highest for every benchmark item."""
+    return search.best_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the labels; documents of the rest are marked as held out."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) == 0, F.lit(False))
+    labels = read_table(spark, folder, "labels").where(~held_out).select("doc_id", F.col("toxic").alias("grade"))
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
