@@ -23,7 +23,7 @@ from gainwood.llm.text import Texts, mixed, over_slices, sums
 SAMPLE_TEXTS = 8000
 BITS = 24
 #: A feature has to occur in so many texts of the sample.
-LEAST_TEXTS = 2
+LEAST_TEXTS = 3
 _SIEVE_BITS = 16
 _SALTS = {1: np.uint64(0x9E3779B97F4A7C15), 2: np.uint64(0xC2B2AE3D27D4EB4F)}
 _SPREAD = np.uint64(0x165667B19E3779F9)
@@ -89,7 +89,7 @@ def ftrl(rows: list[np.ndarray], toxic: np.ndarray, n_features: int, passes: int
     return weights(slice(None))
 
 
-def fit_toxicity(docs: DataFrame, toxic: DataFrame, sample_texts: int = SAMPLE_TEXTS, passes: int = 12, alpha: float = 0.3, beta: float = 1.0, l1: float = 1.0, l2: float = 0.1) -> SparseModel:
+def fit_toxicity(docs: DataFrame, toxic: DataFrame, sample_texts: int = SAMPLE_TEXTS, passes: int = 10, alpha: float = 3.0, beta: float = 1.0, l1: float = 8.0, l2: float = 0.0) -> SparseModel:
     """Learn from at most ``sample_texts`` whole labelled documents, chosen by a hash of their ids.
 
     ``toxic`` has ``doc_id`` and ``grade`` (0 or 1); rows with a null are left out.  Without labelled texts
