@@ -29,15 +29,20 @@ def safe_ratio(num: Column, den: Column) -> Column:
     return F.try_divide(num.cast("double"), den.cast("double"))
 
 
-def hash_split(id_col: Column, seed: int = 1, train_percent: int = 80) -> Column:
-    """'train' or 'test' from a seeded md5 of the id, independent of partitioning.
-
-    A row trains when the first 8 hex digits of md5('<seed>:<id>'), read as an
-    unsigned number, taken mod 100, are below ``train_percent``.
-    """
+def hash_number(id_col: Column, seed: object = 1) -> Column:
+    """The first 8 hex digits of md5('<seed>:<id>') as an unsigned number, independent of partitioning."""
     digest = F.md5(F.concat(F.lit(f"{seed}:"), id_col.cast("string")))
-    bucket = F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % 100
-    return F.when(bucket < train_percent, F.lit("train")).otherwise(F.lit("test"))
+    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
+
+
+def hash_percent(id_col: Column, seed: int = 1) -> Column:
+    """A number from 0 to 99 for each id, by which rows are dealt to splits and folds."""
+    return hash_number(id_col, seed) % 100
+
+
+def hash_split(id_col: Column, seed: int = 1, train_percent: int = 80) -> Column:
+    """'train' where the id's ``hash_percent`` is below ``train_percent``, else 'test'."""
+    return F.when(hash_percent(id_col, seed) < train_percent, F.lit("train")).otherwise(F.lit("test"))
 
 
 def quartile_bucket(x: Column, q1, q2, q3) -> Column:

@@ -48,10 +48,15 @@ def confusion_by_group(
     predicted: str,
     positive: str,
     negative: str,
+    count_col: str | None = None,
 ) -> DataFrame:
-    """Confusion counts and metrics for each group present in ``df``."""
+    """Confusion counts and metrics for each group present in ``df``.
+
+    A row stands for one case, or for ``count_col`` equal ones.
+    """
+    times = F.lit(1) if count_col is None else F.col(count_col)
     cells = _cells(actual, predicted, positive, negative)
-    counts = df.groupBy(*group_cols).agg(*[F.count_if(c).alias(k) for k, c in cells.items()])
+    counts = df.groupBy(*group_cols).agg(*[F.sum(F.when(c, times).otherwise(0)).alias(k) for k, c in cells.items()])
     return with_metrics(counts)
 
 

@@ -86,13 +86,19 @@ def node_label_counts(counts: DataFrame, node_keys: Sequence[str], slots: Column
 
 
 def node_summary(label_counts: DataFrame, node_keys: Sequence[str]) -> DataFrame:
-    """Per node: rows, label entropy, majority label (ties to the smallest) and label counts."""
+    """Per node: rows, label entropy, majority label (ties to the smallest) and label counts.
+
+    Where ``n`` sums double weights, the majority compares shares rounded to 12 places.
+    """
     agg = label_counts.groupBy(*node_keys).agg(
         F.sum("n").alias("n_rows"),
         F.sum(xlogx(F.col("n"))).alias("_s_l"),
         F.min_by("label", F.struct(-F.col("n"), F.col("label"))).alias("prediction"),
         F.map_from_entries(F.array_sort(F.collect_list(F.struct("label", "n")))).alias("label_counts"),
     )
+    if dict(agg.dtypes)["n_rows"] == "double":
+        share = lambda e: F.struct((-clean_score(e["value"] / F.col("n_rows"))).alias("share"), e["key"].alias("label"))
+        agg = agg.withColumn("prediction", F.array_min(F.transform(F.map_entries("label_counts"), share))["label"])
     entropy = F.log(F.col("n_rows")) - F.col("_s_l") / F.col("n_rows")
     return agg.withColumn("entropy", F.greatest(entropy, F.lit(0.0))).drop("_s_l")
 

@@ -119,6 +119,18 @@ class TreeModel:
         return cls(nodes, features, label_col, max(sizes), sizes)
 
 
+def stacked(models: Sequence[TreeModel]) -> TreeModel:
+    """Single trees as one model, numbered in their order, so that one walk scores them all."""
+    nodes, features, sizes = None, {}, {}
+    for k, model in enumerate(models):
+        (own,) = model.tree_ids
+        numbered = model.nodes.withColumn("tree_id", F.lit(k))
+        nodes = numbered if nodes is None else nodes.unionByName(numbered)
+        features[k] = model.features[own]
+        sizes = {d: sizes.get(d, 0) + model.level_sizes.get(d, 0) for d in {*sizes, *model.level_sizes}}
+    return TreeModel(nodes, features, models[0].label_col, max(m.max_depth for m in models), sizes)
+
+
 def _feature_name(features: Mapping[int, Sequence[str]], tree_id: Column, slot: Column) -> Column:
     lookup = F.create_map(
         *[x for t in sorted(features) for x in (F.lit(t), F.array(*[F.lit(f) for f in features[t]]))]
@@ -126,13 +138,17 @@ def _feature_name(features: Mapping[int, Sequence[str]], tree_id: Column, slot:
     return F.element_at(F.element_at(lookup, tree_id), slot + 1)
 
 
-def _tree_vectors(features: Mapping[int, Sequence[str]]) -> Column:
-    """One (tree_id, vals) struct per tree: the row's values of that tree's features, as text."""
+def _tree_vectors(features: Mapping[int, Sequence[str]], weights: Mapping[int, Column] | None = None) -> Column:
+    """One (tree_id, vals) struct per tree: the row's values of that tree's features, as text.
+
+    With ``weights``, a ``w`` field holds the row's weight in that tree.
+    """
     return F.array(
         *[
             F.struct(
                 F.lit(t).alias("tree_id"),
                 F.array(*[F.col(f).cast("string") for f in features[t]]).alias("vals"),
+                *([weights[t].alias("w")] if weights else []),
             )
             for t in sorted(features)
         ]
@@ -147,6 +163,7 @@ def fit_trees(
     min_samples_leaf: int | Mapping[int, int] = 1,
     min_gain_ratio: float | Mapping[int, float] = 0.0,
     weight_col: str | None = None,
+    weights: Mapping[int, Column] | None = None,
 ) -> TreeModel:
     """Grow one tree (a feature list, ``tree_id`` 0) or several (``{tree_id: features}``).
 
@@ -154,6 +171,11 @@ def fit_trees(
     for all trees or a ``{tree_id: value}`` map, so a parameter sweep trains
     all its trees in the same passes.  A NULL or empty label raises
     ``ValueError``; ``labelled_rows`` keeps the rows that have one.
+
+    A row counts once, ``weight_col`` times, or in tree ``t`` ``weights[t]`` times;
+    a tree does not see rows whose weight there is 0 or NULL.  Double weights
+    replace row counts in every score, in ``n_rows`` and in majorities, which then
+    compare shares rounded to 12 places; ``min_samples_leaf`` is a weight too.
     """
     feats: dict[int, list[str]] = (
         {0: list(features)} if not isinstance(features, Mapping) else {int(t): list(v) for t, v in features.items()}
@@ -166,11 +188,14 @@ def fit_trees(
     leaf_sizes = _per_tree(min_samples_leaf, list(feats))
     ratios = {t: float(v) for t, v in _per_tree(min_gain_ratio, list(feats)).items()}
 
-    weight = F.col(weight_col).cast("bigint") if weight_col else F.lit(1).cast("bigint")
+    if weights is None:
+        weight = F.col(weight_col).cast("bigint") if weight_col else F.lit(1).cast("bigint")
+        weights = dict.fromkeys(feats, weight)
     collapsed = (
-        df.select(F.explode(_tree_vectors(feats)).alias("t"), F.col(label_col).alias("label"), weight.alias("_w"))
+        df.select(F.explode(_tree_vectors(feats, weights)).alias("t"), F.col(label_col).alias("label"))
+        .where(F.col("t.w") > 0)
         .groupBy(F.col("t.tree_id").alias("tree_id"), F.col("t.vals").alias("vals"), "label")
-        .agg(F.sum("_w").alias("w"))
+        .agg(F.sum("t.w").alias("w"))
         .select(
             "tree_id",
             F.array().cast("array<string>").alias("path"),
@@ -295,8 +320,8 @@ def _level_decisions(frontier: DataFrame, feats, depths, leaf_sizes, ratios) ->
     )
 
 
-def walk(model: TreeModel, df: DataFrame, keep_cols: Sequence[str]) -> DataFrame:
-    """Route every row of ``df`` down every tree of ``model``.
+def walk(model: TreeModel, df: DataFrame, keep_cols: Sequence[str], tree_of: str | None = None) -> DataFrame:
+    """Route every row of ``df`` down every tree of ``model``, or only down the one that ``tree_of`` names.
 
     Returns ``keep_cols`` plus ``tree_id``, ``predicted`` (the prediction of
     the node where the walk stops), ``node_path`` (that node) and
@@ -311,6 +336,8 @@ def walk(model: TreeModel, df: DataFrame, keep_cols: Sequence[str]) -> DataFrame
     rows = df.select(*keep_cols, F.explode(_tree_vectors(feats)).alias("_t")).select(
         *keep_cols, F.col("_t.tree_id").alias("tree_id"), F.col("_t.vals").alias("_vals")
     )
+    if tree_of:
+        rows = rows.where(F.col("tree_id") == F.col(tree_of))
     roots = model.nodes.where(F.col("depth") == 0).select(
         "tree_id",
         F.col("path").alias("node_path"),
