@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gainwood.functions.expressions import safe_ratio
@@ -49,14 +49,15 @@ def confusion_by_group(
     positive: str,
     negative: str,
     count_col: str | None = None,
+    extra: Sequence[Column] = (),
 ) -> DataFrame:
-    """Confusion counts and metrics for each group present in ``df``.
+    """Confusion counts and metrics for each group present in ``df``, with ``extra`` aggregates.
 
     A row stands for one case, or for ``count_col`` equal ones.
     """
     times = F.lit(1) if count_col is None else F.col(count_col)
     cells = _cells(actual, predicted, positive, negative)
-    counts = df.groupBy(*group_cols).agg(*[F.sum(F.when(c, times).otherwise(0)).alias(k) for k, c in cells.items()])
+    counts = df.groupBy(*group_cols).agg(*[F.sum(F.when(c, times).otherwise(0)).alias(k) for k, c in cells.items()], *extra)
     return with_metrics(counts)
 
 
@@ -69,15 +70,19 @@ def split_metrics(
     negative: str,
     splits: Sequence[str] = ("train", "test"),
     group_cols: Sequence[str] = (),
+    count_col: str | None = None,
 ) -> DataFrame:
     """One row per (group and) named split, present even when the split is empty.
 
+    A row stands for one case, or for ``count_col`` equal ones.
+
     One aggregation with conditional counts, combined map-side, so rows are
     never shuffled; only the per-task partial counts are.
     """
     cells = _cells(actual, predicted, positive, negative)
+    times = F.lit(1) if count_col is None else F.col(count_col)
     aggs = [
-        F.count_if((F.col(split_col) == F.lit(s)) & c).alias(f"{i}_{k}")
+        F.coalesce(F.sum(F.when((F.col(split_col) == F.lit(s)) & c, times).otherwise(0)), F.lit(0)).alias(f"{i}_{k}")
         for i, s in enumerate(splits)
         for k, c in cells.items()
     ]

@@ -320,8 +320,8 @@ def _level_decisions(frontier: DataFrame, feats, depths, leaf_sizes, ratios) ->
     )
 
 
-def walk(model: TreeModel, df: DataFrame, keep_cols: Sequence[str], tree_of: str | None = None) -> DataFrame:
-    """Route every row of ``df`` down every tree of ``model``, or only down the one that ``tree_of`` names.
+def walk(model: TreeModel, df: DataFrame, keep_cols: Sequence[str], trees_of: str | None = None) -> DataFrame:
+    """Route every row of ``df`` down every tree of ``model``, or only down those that the array ``trees_of`` lists.
 
     Returns ``keep_cols`` plus ``tree_id``, ``predicted`` (the prediction of
     the node where the walk stops), ``node_path`` (that node) and
@@ -336,8 +336,8 @@ def walk(model: TreeModel, df: DataFrame, keep_cols: Sequence[str], tree_of: str
     rows = df.select(*keep_cols, F.explode(_tree_vectors(feats)).alias("_t")).select(
         *keep_cols, F.col("_t.tree_id").alias("tree_id"), F.col("_t.vals").alias("_vals")
     )
-    if tree_of:
-        rows = rows.where(F.col("tree_id") == F.col(tree_of))
+    if trees_of:
+        rows = rows.where(F.array_contains(trees_of, F.col("tree_id")))
     roots = model.nodes.where(F.col("depth") == 0).select(
         "tree_id",
         F.col("path").alias("node_path"),

@@ -13,8 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gainwood.functions.expressions import utc_date
 from gainwood.operators import stats
-from gainwood.operators.forest import fit_forest, forest_predict, forest_votes
+from gainwood.operators.drift import value_drift
+from gainwood.operators.forest import bootstrap_weights, fit_forest, forest_predict, forest_votes, two_class_vote
 from gainwood.operators.metrics import confusion_by_group, join_predictions, split_metrics
 from gainwood.operators.prepare import (
     branch_rows,
@@ -476,6 +478,24 @@ def tree_vs_forest_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     return t.select(F.lit("tree").alias("model"), *cols).unionByName(f.select(F.lit("forest").alias("model"), *cols))
 
 
+def census_bagged_trees(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Nine trees on bootstrap samples: metrics of their vote on test rows, and on training rows by the trees that did not see them."""
+    prep, _ = prepared_respondents(spark, base_dir)
+    train = F.col("split") == "train"
+    trees = range(1, FOREST_TREES + 1)
+    times = bootstrap_weights(F.col(ID), trees)
+    model = fit_trees(prep.where(train), dict.fromkeys(trees, FEATURES), LABEL, max_depth=TREE_DEPTH, weights=times)
+    model = model.save(output_dir(spark, "bagged-trees"))
+    # on a training row only the trees vote whose sample left it out
+    voters = F.array_compact(F.array(*[F.when(~train | (times[t] == 0), F.lit(t)) for t in trees]))
+    rows = prep.select("split", F.col(LABEL).alias("actual"), voters.alias("voters"), *FEATURES)
+    votes = forest_votes(model, rows, ["split", "actual"], POSITIVE, NEGATIVE, trees_of="voters")
+    voted = two_class_vote(votes, POSITIVE, NEGATIVE).withColumn("estimate", F.when(train, "out_of_bag").otherwise("test"))
+    metrics = split_metrics(voted, "estimate", "actual", "predicted", POSITIVE, NEGATIVE, ("out_of_bag", "test"))
+    n_rows = F.col("tp") + F.col("fp") + F.col("fn") + F.col("tn")  # every vote is for one of the two classes
+    return metrics.select(F.col("split").alias("estimate"), n_rows.alias("n_rows"), "tp", "fp", "fn", "tn", "precision", "recall", "accuracy", "f1")
+
+
 # ---------------------------------------------------------------------------
 # scoring new responses
 
@@ -511,6 +531,15 @@ def new_responses_state_outlook(spark: SparkSession, base_dir: str) -> DataFrame
     ).withColumn("positive_share", F.col("n_positive") / F.col("n_responses"))
 
 
+def new_responses_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per month and feature, how far new responses have drifted from the rows that the tree was trained on."""
+    prep, cuts = prepared_respondents(spark, base_dir)
+    month = F.trunc(utc_date(F.col("submitted_at")), "month").alias("month")
+    responses = read_table(spark, base_dir, "new_responses").select("response_id", month, *FEATURES).distinct()
+    drift = value_drift(bucketize(responses, cuts), prep.where(F.col("split") == "train"), FEATURES, "month")
+    return drift.select("month", "feature", F.col("n_rows").alias("n_responses"), "unseen_share", "distance")
+
+
 # ---------------------------------------------------------------------------
 # model reports
 

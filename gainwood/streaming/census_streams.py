@@ -13,6 +13,8 @@
 * ``response_scores``: each distinct response scored once with a tree fitted
   before the stream starts, whatever its delay; the response ids already
   scored live in the state store, so restarts do not repeat them.
+* ``model_monitor``: every arriving labelled form scored and appended, with the
+  confusion counts of each week, to see when the tree needs refitting.
 * ``tract_day_counts``: distinct on-time responses per tract and UTC
   submission day.  Rows later than the allowed delay go to a side table with
   their delay.  A watermark on the submission time bounds the state.
@@ -31,6 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gainwood.functions.expressions import hash_split, monday_of, utc_date
+from gainwood.operators.metrics import COUNT_COLUMNS, confusion_by_group, with_metrics
 from gainwood.operators.prepare import bucketize
 from gainwood.operators.stats import count_table_scores
 from gainwood.operators.tree import TreeModel, fit_trees, walk
@@ -167,6 +170,38 @@ def response_scores_result(spark: SparkSession, sink_dir: str) -> DataFrame:
     return BatchTable(sink_dir).read(spark).drop("batch_id")
 
 
+# ---------------------------------------------------------------------------
+# watching a fitted tree
+
+
+def model_monitor(stream: DataFrame, model: TreeModel, cuts: Mapping[str, tuple], features: Sequence[str],
+                  checkpoint_dir: str, scored_dir: str, weeks_dir: str, positive: str, negative: str,
+                  id_col: str = "person_id", time_col: str = "received_at", label_col: str = "income",
+                  trigger: dict | None = None) -> list[StreamingQuery]:
+    """Score each labelled form with a fixed tree and count right and wrong predictions by week.
+
+    Each micro-batch writes its scored forms under ``scored_dir`` and then, from these, its counts per Monday
+    of the UTC week of ``time_col`` under ``weeks_dir``.  Both folders are named by the batch and overwritten when
+    a restarted query repeats it, so no form is lost or counted twice, and no state is kept.
+    """
+    scored, weeks = BatchTable(scored_dir), BatchTable(weeks_dir)
+
+    def score(batch: DataFrame, batch_id: int) -> None:
+        rows = bucketize(batch, dict(cuts)).select(id_col, time_col, F.col(label_col).alias("actual"), *features)
+        scored(walk(model, rows, [id_col, time_col, "actual"]).select(id_col, time_col, "actual", "predicted"), batch_id)
+        written = batch.sparkSession.read.schema(f"{id_col} bigint, {time_col} timestamp, actual string, predicted string").parquet(f"{scored.root}/batch_id={batch_id}")
+        counts = confusion_by_group(written.withColumn("week", monday_of(utc_date(F.col(time_col)))), ["week"], "actual", "predicted", positive, negative, extra=[F.count(F.lit(1)).alias("n_rows")])
+        weeks(counts.select("week", "n_rows", *COUNT_COLUMNS), batch_id)
+
+    return [start(_labelled(stream, label_col), "model_monitor", f"{checkpoint_dir}/monitor", "append", score, trigger)]
+
+
+def model_monitor_result(spark: SparkSession, weeks_dir: str) -> DataFrame:
+    """Counts and metrics of every week with scored forms."""
+    sums = BatchTable(weeks_dir).read(spark).groupBy("week").agg(*[F.sum(c).alias(c) for c in ("n_rows", *COUNT_COLUMNS)])
+    return with_metrics(sums)
+
+
 # ---------------------------------------------------------------------------
 # distinct on-time responses per tract and day
 

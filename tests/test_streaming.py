@@ -14,6 +14,7 @@ from gainwood.operators.tree import fit_trees, walk
 from gainwood.streaming import census_streams as cs
 from gainwood.streaming.sinks import run_until_done
 from gainwood.streaming.sources import open_file_stream
+from tests.test_tuning import confusion
 
 FEATURES = ["workclass", "education", "sex"]
 SCHEMA = (
@@ -157,3 +158,21 @@ def test_response_scores_once_each(spark, tmp_path):
     assert got.count() == len({r[0] for r in rows})
     batch = walk(model, df.dropDuplicates(["response_id"]).select("response_id", *FEATURES), ["response_id"])
     assert _rows(got, ["response_id", "predicted"]) == _rows(batch, ["response_id", "predicted"])
+
+
+def test_monitor_scores_each_form_once_across_restarts(spark, tmp_path):
+    rows = _forms()
+    history = spark.createDataFrame(_forms(300, 3), SCHEMA).where("income != ''")
+    model = fit_trees(history, FEATURES, "income", max_depth=3)
+    df, run = _run_in_two_parts(spark, tmp_path, rows, SCHEMA, "received_at",
+                                lambda s, d: cs.model_monitor(s, model, {}, FEATURES, f"{d}/ck", f"{d}/scored", f"{d}/weeks", ">50K", "<=50K"))
+    walked = walk(model, df.where("income != ''"), ["person_id", "received_at", "income"])
+    want = [(r["person_id"], r["received_at"], r["income"], r["predicted"]) for r in walked.collect()]
+    scored = spark.read.parquet(f"{run}/scored")
+    assert _rows(scored, ["person_id", "received_at", "actual", "predicted"]) == sorted(want, key=repr)
+    weeks = {}
+    for _, received, actual, predicted in want:
+        weeks.setdefault(received.date() - dt.timedelta(days=received.weekday()), []).append((actual, predicted))
+    got = cs.model_monitor_result(spark, f"{run}/weeks")
+    assert {r["week"]: (r["n_rows"], r["tp"], r["fp"], r["fn"], r["tn"]) for r in got.collect()} == {
+        week: (len(pairs), *confusion(pairs)) for week, pairs in weeks.items()}
