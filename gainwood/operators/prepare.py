@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gainwood.functions.expressions import hash_split, quartile_bucket
+from gainwood.session import cut_lineage
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -62,20 +63,35 @@ def exact_quantiles(
     margin = 2 / accuracy
     edges = [min(max(p + side, 0.0), 1.0) for p in probs for side in (-margin, margin)]
     sketch = long.groupBy(*keys).agg(F.count("value").alias("n"), F.percentile_approx("value", edges, accuracy).alias("edges"))
-    wanted = F.array(*[
-        F.struct(F.lit(float(p)).alias("p"), F.col("edges")[2 * i].alias("lo"), F.col("edges")[2 * i + 1].alias("hi"))
-        for i, p in enumerate(probs)
-    ])
-    brackets = sketch.select(*[F.col(k).alias(f"_{k}") for k in keys], "n", F.inline(wanted))
-    same_group = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    if group_cols:
+        wanted = F.array(*[
+            F.struct(F.lit(float(p)).alias("p"), F.col("edges")[2 * i].alias("lo"), F.col("edges")[2 * i + 1].alias("hi"))
+            for i, p in enumerate(probs)
+        ])
+        # once written, their size is known, so that Spark sends a short table of brackets to the values and not the reverse
+        brackets = cut_lineage(sketch.select(*[F.col(k).alias(f"_{k}") for k in keys], "n", F.inline(wanted)), "brackets")
+        same_group = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+        bracketed = long.join(brackets, [*same_group, F.col("value") <= F.col("hi")])
+    else:
+        found = sketch.collect()  # one row per column
+        cases = [
+            F.struct(F.lit(r["feature"]).alias("feature"), F.col(r["feature"]).cast("double").alias("value"), F.lit(r["n"]).alias("n"),
+                     F.lit(float(p)).alias("p"), F.lit(r["edges"][2 * i]).alias("lo"), F.lit(r["edges"][2 * i + 1]).alias("hi"))
+            for r in found for i, p in enumerate(probs)
+        ]
+        if not cases:
+            return long.select("feature", F.lit(0).cast("bigint").alias("n"), F.lit(0.0).alias("p"), "value")
+        bracketed = df.select(F.inline(F.array(*cases))).where(F.col("value") <= F.col("hi"))
     # every value below a bracket counts as one cell, NULL, in front of the values inside
-    cells = long.join(brackets, [*same_group, F.col("value") <= F.col("hi")]).groupBy(
+    cells = bracketed.groupBy(
         *keys, "n", "p", F.when(F.col("value") >= F.col("lo"), F.col("value")).alias("value")
     ).agg(F.count(F.lit(1)).alias("cnt"))
-    w = Window.partitionBy(*keys, "p").orderBy(F.asc_nulls_first("value")).rowsBetween(Window.unboundedPreceding, 0)
+    w = Window.partitionBy(*keys, "n", "p").orderBy(F.asc_nulls_first("value")).rowsBetween(Window.unboundedPreceding, 0)
     rank = F.floor(F.col("n") * F.col("p"))
     ranked = cells.withColumn("upto", F.sum("cnt").over(w))
-    return ranked.where((rank >= F.col("upto") - F.col("cnt")) & (rank < F.col("upto"))).select(*keys, "n", "p", "value")
+    at_rank = F.max(F.when((rank >= F.col("upto") - F.col("cnt")) & (rank < F.col("upto")), F.col("value")))
+    missed = F.raise_error(F.lit("a quantile lies outside its bracket: raise accuracy")).cast("double")
+    return ranked.groupBy(*keys, "n", "p").agg(at_rank.alias("value")).withColumn("value", F.coalesce("value", missed))
 
 
 def quartile_cuts(

@@ -24,7 +24,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gainwood.session import keep
 from gainwood.sources.tables import spread
 
 # The header line of an export file, and its fields in order.
@@ -63,14 +62,16 @@ NUMERIC_TYPES = {
     "hours-per-week": "int",
 }
 N_FIELDS = len(HEADER_FIELDS)
+QUARANTINE_COLUMNS = ["line_id", "file_name", "line_no", "line", "reason", "bad_field"]
 
 # A field after a comma: quoted up to the next quote (and on to the next
-# comma), an unterminated quote to the end of the line, or plain text.
-_FIELD = r',("[^"]*"[^,]*|"[^"]*$|[^,]*)'
+# comma), an unterminated quote to the end of the line, or plain text.  Patterns end
+# in \z, because $ also matches before a last line break.
+_FIELD = r',("[^"]*"[^,]*|"[^"]*\z|[^,]*)'
 
 
 def _clean_line() -> Column:
-    return F.regexp_replace(F.col("line"), "\r$", "")
+    return F.regexp_replace(F.col("line"), r"\r\z", "")
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
@@ -86,7 +87,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
     def number_ok(name: str) -> Column:
         v = F.trim(F.try_element_at("fields", F.lit(HEADER_FIELDS.index(name) + 1)))
-        return v.rlike(r"^-?[0-9]+$") & v.try_cast(NUMERIC_TYPES[name]).isNotNull()
+        return v.rlike(r"^-?[0-9]+\z") & v.try_cast(NUMERIC_TYPES[name]).isNotNull()
 
     first_bad = F.lit(None).cast("string")
     for name in reversed(list(NUMERIC_TYPES)):
@@ -110,21 +111,21 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
 def typed_rows(classified: DataFrame) -> DataFrame:
     """Good lines as typed census rows: ``line_id`` then the 16 fields under table names."""
-    cols = [F.col("line_id")]
+    return classified.where(F.col("kind") == "good").select("line_id", *_typed_columns())
+
+
+def _typed_columns() -> list[Column]:
+    """The 16 fields under table names; a number is NULL where it is none."""
+    cols = []
     for i, (field, name) in enumerate(zip(HEADER_FIELDS, COLUMN_NAMES)):
-        v = F.element_at("fields", i + 1)
-        if field in NUMERIC_TYPES:
-            cols.append(F.trim(v).cast(NUMERIC_TYPES[field]).alias(name))
-        else:
-            cols.append(v.alias(name))
-    return classified.where(F.col("kind") == "good").select(*cols)
+        v = F.try_element_at("fields", F.lit(i + 1))
+        cols.append((F.trim(v).try_cast(NUMERIC_TYPES[field]) if field in NUMERIC_TYPES else v).alias(name))
+    return cols
 
 
 def quarantine(classified: DataFrame) -> DataFrame:
     """Lines that are neither header, empty nor good, with the reason they fail."""
-    return classified.where(F.col("kind") == "bad").select(
-        "line_id", "file_name", "line_no", "line", "reason", "bad_field"
-    )
+    return classified.where(F.col("kind") == "bad").select(*QUARANTINE_COLUMNS)
 
 
 def file_summary(classified: DataFrame) -> DataFrame:
@@ -145,21 +146,19 @@ def file_summary(classified: DataFrame) -> DataFrame:
 
 
 def load_census_lines(lines: DataFrame, out_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """Typed rows and quarantined lines; with ``out_dir``, both are written as Parquet tables.
+    """Typed rows and quarantined lines; with ``out_dir``, both are written as one Parquet table.
 
-    Returns ``(rows, bad_lines)``, read back from ``out_dir`` when given.
-    Lines are spread over the cluster first when the scan yields few tasks,
-    and parsed once for both outputs (the classified lines are cached for
-    the two writes, then released).
+    The table has a partition for each kind, so every line is parsed once and nothing is cached.
+    Returns ``(rows, bad_lines)``, read back from ``out_dir`` when given.  Lines are spread over the
+    cluster first when the scan yields few tasks.
     """
     classified = classify_lines(spread(lines))
     if out_dir is None:
         return typed_rows(classified), quarantine(classified)
-    spark = lines.sparkSession
-    classified = keep(classified)
-    try:
-        quarantine(classified).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-        typed_rows(classified).write.mode("overwrite").parquet(f"{out_dir}/rows")
-    finally:
-        classified.unpersist()
-    return spark.read.parquet(f"{out_dir}/rows"), spark.read.parquet(f"{out_dir}/quarantine")
+    good = F.col("kind") == "good"
+    origin = [F.when(~good, F.col(c)).alias(c) for c in QUARANTINE_COLUMNS[1:]]
+    fields = [F.when(good, c).alias(name) for name, c in zip(COLUMN_NAMES, _typed_columns())]
+    loaded = classified.where(F.col("kind").isin("good", "bad")).select("line_id", *origin, *fields, "kind")
+    loaded.write.mode("overwrite").partitionBy("kind").parquet(out_dir)
+    written = lines.sparkSession.read.schema(loaded.schema).parquet(out_dir)
+    return written.where(good).select("line_id", *COLUMN_NAMES), written.where(~good).select(*QUARANTINE_COLUMNS)

@@ -17,7 +17,7 @@ from gainwood.plans import census, census_lines_sql, census_sql, census_tree_sql
 from gainwood.plans import census_lines as line_jobs
 from gainwood.plans.census_lines import census_lines
 from gainwood.sources.census import FEATURES, LABEL, prepared_respondents
-from gainwood.sources.census_csv import HEADER, NUMERIC_TYPES, classify_lines, typed_rows
+from gainwood.sources.census_csv import HEADER, NUMERIC_TYPES, classify_lines, load_census_lines, typed_rows
 from tests import brute
 
 # The census jobs that have a SQL statement of their result.
@@ -222,6 +222,18 @@ def test_export_lines_parse_as_the_rules_say(spark, small):
     assert got_bad == want_bad
 
 
+def test_line_breaks_inside_a_line(spark, tmp_path):
+    """Only one carriage return at the end goes; a number with a line break is none (lines made up for the test)."""
+    line = lambda age, end="": f"7,{age},private,1,x,2,y,z,wife,a,male,0,0,40,aldoria,<=50K{end}"
+    texts = [line(39), line(39, "\r"), line(39, "\r\r"), line("39\r"), line("39\n"), line(" 39 "), HEADER + "\r", "\r", '7,"39']
+    lines = spark.createDataFrame([(k, "f", k, text) for k, text in enumerate(texts)], "line_id long, file_name string, line_no int, line string")
+    for out_dir in (None, str(tmp_path / "loaded")):
+        rows, bad = load_census_lines(lines, out_dir)
+        assert {r["line_id"]: (r["age"], r["income"]) for r in rows.collect()} == {
+            0: (39, "<=50K"), 1: (39, "<=50K"), 2: (39, "<=50K\r"), 5: (39, "<=50K")}
+        assert {r["line_id"]: (r["line"], r["bad_field"]) for r in bad.collect()} == {3: (texts[3], "age"), 4: (texts[4], "age"), 8: (texts[8], None)}
+
+
 def test_forest_trees_equal_single_fits(spark, small):
     from gainwood.operators.forest import fit_forest
     from gainwood.operators.tree import fit_trees
