@@ -56,8 +56,7 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 def _scan(column: pa.Array) -> tuple[dict[int, list[Span]], Runs, np.ndarray, np.ndarray]:
-    """Pattern spans by text number; the long stretches; whether a pattern's span meets each; where in
-    code points each lies, for the texts that need it (-1 elsewhere)."""
+    """Pattern spans by text number; the long stretches; whether a pattern's span meets each; where each begins in code points."""
     spans = {}
     for i in np.flatnonzero(pc.match_substring_regex(column, _ANY).fill_null(False).to_numpy(zero_copy_only=False)):
         if found := pattern_spans(column[int(i)].as_py()):
@@ -66,18 +65,26 @@ def _scan(column: pa.Array) -> tuple[dict[int, list[Span]], Runs, np.ndarray, np
     runs = texts.runs(_CODE > 0)
     long = runs.end - runs.start >= LEAST_RANDOM
     runs = Runs(texts, runs.start[long], runs.end[long], runs.text[long])
-    matched, place = np.zeros(len(runs), bool), np.full(len(runs), -1)
+    matched, place = np.zeros(len(runs), bool), code_points(runs)
     for i, found in spans.items():
-        for k in range(*np.searchsorted(runs.text, [i, i + 1])):
-            place[k] = code_points(texts, i, runs.start[k])
-            to = place[k] + runs.end[k] - runs.start[k]
-            matched[k] = any(start < to and place[k] < end for start, _, end in found)
+        own = slice(*np.searchsorted(runs.text, [i, i + 1]))
+        start, _, end = np.array(found).T
+        # of the spans that begin before a stretch ends, the one that reaches furthest tells
+        before = np.searchsorted(start, place[own] + runs.end[own] - runs.start[own])
+        reach = np.concatenate([[0], np.maximum.accumulate(end)])
+        matched[own] = reach[before] > place[own]
     return spans, runs, matched, place
 
 
-def code_points(texts: Texts, text: int, at: int) -> int:
-    """Characters of a text before byte ``at`` of the buffer."""
-    return int(np.count_nonzero((texts.data[texts.bounds[text]:at] & 0xC0) != 0x80))
+def code_points(runs: Runs) -> np.ndarray:
+    """Characters of its text before each stretch, from one count over the whole buffer."""
+    if not len(runs):
+        return np.zeros(0, np.int64)
+    begin = runs.texts.bounds[runs.text]
+    places = np.unique(np.concatenate([begin, runs.start]))
+    between = np.add.reduceat((runs.texts.data & 0xC0) != 0x80, places, dtype=np.int64)
+    before = np.cumsum(between) - between
+    return before[np.searchsorted(places, runs.start)] - before[np.searchsorted(places, begin)]
 
 
 def _steps(runs: Runs) -> tuple[np.ndarray, np.ndarray]:
@@ -133,14 +140,13 @@ def find_secrets(docs: DataFrame, ratio: np.ndarray | None = None) -> DataFrame:
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         spans, runs, matched, place = _scan(batch.column("text"))
-        base = dict(spans)
+        base = {i: list(found) for i, found in spans.items()}
         if len(runs):
             steps, begin = _steps(runs)
             likelier = (np.add.reduceat(scores[steps], begin) >= LEAST_RATIO) & ~matched
             for k in np.flatnonzero(likelier):
-                i = int(runs.text[k])
-                start = int(place[k]) if place[k] >= 0 else code_points(runs.texts, i, runs.start[k])
-                spans[i] = [*spans.get(i, []), (start, 3, start + int(runs.end[k] - runs.start[k]))]
+                start = int(place[k])
+                spans.setdefault(int(runs.text[k]), []).append((start, 3, start + int(runs.end[k] - runs.start[k])))
         listed = lambda found: ",".join(f"{KINDS[kind]}:{start}:{end}" for start, kind, end in sorted(found))
         n = batch.num_rows
         counts = np.zeros((3, n), np.int64)
