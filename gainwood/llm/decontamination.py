@@ -11,14 +11,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gainwood.llm.text import Texts, over_slices, windows
+from gainwood.llm.text import Texts, over_slices, running_hashes, windows
 from gainwood.session import cut_lineage, remove_written
 
 LEAST_TILE = 5
@@ -28,58 +27,104 @@ BLOCK_BYTES = 64 << 20
 _SIEVE_BITS = 22
 
 
-def tiles(in_doc: np.ndarray, in_item: np.ndarray, shortest: int) -> list[tuple[int, int, int]]:
-    """Greedy tiles (length, place in the document, place in the item) from shared seeds of ``shortest`` words."""
-    order = np.lexsort((in_doc, in_doc - in_item))
-    doc, item = in_doc[order], in_item[order]
-    breaks = np.flatnonzero((np.diff(doc) != 1) | (np.diff(item) != 1)) + 1
-    first = np.concatenate([[0], breaks])
-    length = np.diff(np.append(first, len(doc))) + shortest - 1
-    heap = [(-n, d, i) for n, d, i in zip(length.tolist(), doc[first].tolist(), item[first].tolist(), strict=True)]
-    heapify(heap)
-    used_doc: set[int] = set()
-    used_item: set[int] = set()
-    out = []
-    while heap:
-        n, d, i = heappop(heap)
-        free = [k for k in range(-n) if d + k not in used_doc and i + k not in used_item]
-        if len(free) == -n:
-            out.append((-n, d, i))
-            used_doc.update(range(d, d - n))
-            used_item.update(range(i, i - n))
-            continue
-        start = 0
-        for k in range(1, len(free) + 1):  # what is left of the stretch may still give shorter tiles
-            if k == len(free) or free[k] != free[k - 1] + 1:
-                if k - start >= shortest:
-                    heappush(heap, (-(k - start), d + free[start], i + free[start]))
-                start = k
-    return out
+class _Side:
+    """The seeds that one text shares with another, in order of place, and which of them touch no tile yet."""
+
+    def __init__(self, place: np.ndarray, seed: np.ndarray):
+        self.place, self.hashes = place, running_hashes(seed)
+        self.free = np.ones(len(place), bool)
+        self.jumps = np.diff(place, prepend=-2) != 1
+
+    def room(self) -> np.ndarray:
+        """How many neighbouring free seeds begin at each."""
+        at = np.arange(len(self.place))
+        cuts = np.append(np.flatnonzero(self.jumps | ~self.free), len(at))
+        return np.where(self.free, cuts[np.searchsorted(cuts, at, "right")] - at, 0)
+
+    def use(self, start: int, end: int, shortest: int) -> None:
+        """Take the words from ``start`` to ``end``, and with them every seed that holds one."""
+        self.free[slice(*np.searchsorted(self.place, [start - shortest + 1, end]))] = False
+
+
+def _shared(doc: _Side, item: _Side, at: np.ndarray, other: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
+    """Of the starts ``at`` and ``other``, those whose next ``size`` seeds occur on the other side too, and their hashes."""
+    of_doc, of_item = doc.hashes(at, size), item.hashes(other, size)
+    in_both, back = np.isin(of_doc, of_item), np.isin(of_item, of_doc)
+    return at[in_both], other[back], of_doc[in_both], of_item[back]
+
+
+def tiles(in_doc: tuple[np.ndarray, np.ndarray], in_item: tuple[np.ndarray, np.ndarray], shortest: int) -> list[tuple[int, int, int]]:
+    """Greedy tiles (length, place in the document, place in the item), longest first.
+
+    Each side is given as the places and the hashes of its seeds, stretches of ``shortest`` words, that
+    the other side has too.  The longest length at which unused words of both sides agree is found by
+    halving.  All its stretches with one hash are alike, so they are paired off in order and no list of
+    pairs is made, however often a stretch is repeated.
+    """
+    doc, item = _Side(*in_doc), _Side(*in_item)
+    out: list[tuple[int, int, int]] = []
+    most = len(item.place)
+    while True:
+        doc_room, item_room = doc.room(), item.room()
+        high = min(most, int(doc_room.max(initial=0)), int(item_room.max(initial=0)))
+        low, best, size = 0, None, high  # a whole copy is found at the first try
+        at, other = np.flatnonzero(doc_room), np.flatnonzero(item_room)
+        while low < high:
+            found = _shared(doc, item, at[doc_room[at] >= size], other[item_room[other] >= size], size)
+            if len(found[0]):
+                low, best, (at, other) = size, found, found[:2]
+            else:
+                high = size - 1
+            size = (low + high + 1) // 2
+        if best is None:
+            return out
+        length, most = low + shortest - 1, low - 1
+        waiting: dict[int, list[int]] = {}
+        for place, key in zip(item.place[best[1][::-1]].tolist(), best[3][::-1].tolist(), strict=True):
+            waiting.setdefault(key, []).append(place)
+        taken: set[int] = set()
+        end = 0
+        for place, key in zip(doc.place[best[0]].tolist(), best[2].tolist(), strict=True):
+            places = waiting.get(key)
+            if place < end or not places:
+                continue
+            # tiles of this length overlap a stretch of it only if they hold its first or last word
+            while places and (places[-1] in taken or places[-1] + length - 1 in taken):
+                places.pop()
+            if places:
+                start, end = places.pop(), place + length
+                taken.update(range(start, start + length))
+                out.append((length, place, start))
+                doc.use(place, end, shortest)
+                item.use(start, start + length, shortest)
 
 
 @dataclass
 class PassageIndex:
-    """Hashes of all seeds of a block of benchmark items, sorted, with the item and place of each."""
+    """Hashes of all seeds of a block of benchmark items: sorted with the items that have each, and item by item."""
 
     item_ids: pa.Array
     words: np.ndarray
     seeds: np.ndarray
     item: np.ndarray
-    place: np.ndarray
+    in_order: np.ndarray
+    begin: np.ndarray
     sieve: np.ndarray
     shortest: int
 
     @classmethod
     def of(cls, items: pa.Table, shortest: int) -> PassageIndex:
         terms = Texts(items.column("text"), lower=True).terms()
-        counts = terms.counts()
-        seeds, at = windows(terms.hashes(), terms.text, shortest)
-        order = np.argsort(seeds, kind="stable")
-        seeds, at = seeds[order], at[order]
+        in_order, at = windows(terms.hashes(), terms.text, shortest)
+        owner = terms.text[at]
+        order = np.lexsort((owner, in_order))
+        seeds, item = in_order[order], owner[order]
+        once = np.ones(len(seeds), bool)
+        once[1:] = (seeds[1:] != seeds[:-1]) | (item[1:] != item[:-1])
         sieve = np.zeros(1 << _SIEVE_BITS, bool)
         sieve[seeds >> np.uint64(64 - _SIEVE_BITS)] = True
-        item = terms.text[at]
-        return cls(items.column("item_id").combine_chunks(), counts, seeds, item, at - (np.cumsum(counts) - counts)[item], sieve, shortest)
+        begin = np.searchsorted(owner, np.arange(items.num_rows + 1))
+        return cls(items.column("item_id").combine_chunks(), terms.counts(), seeds[once], item[once], in_order, begin, sieve, shortest)
 
     def matches(self, column: pa.Array, least: float) -> Iterator[tuple[int, int, int]]:
         """(text, item, covered words) where tiles cover at least the share ``least`` of an item."""
@@ -89,20 +134,23 @@ class PassageIndex:
         seeds, at = seeds[likely], at[likely]
         low, high = np.searchsorted(self.seeds, seeds, "left"), np.searchsorted(self.seeds, seeds, "right")
         times = high - low
-        hit = np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())
-        at = np.repeat(at, times)
-        item, place, text = self.item[hit], self.place[hit], terms.text[at]
+        item = self.item[np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())]
+        seeds, at = np.repeat(seeds, times), np.repeat(at, times)
         if not len(at):
             return
-        order = np.lexsort((place, item, text))
-        at, item, place, text = at[order], item[order], place[order], text[order]
-        groups = np.flatnonzero(np.concatenate([[True], (np.diff(text) != 0) | (np.diff(item) != 0)]))
-        for a, b in zip(groups, [*groups[1:], len(at)], strict=True):
+        text = terms.text[at]
+        order = np.lexsort((at, item, text))
+        seeds, at, item, text = seeds[order], at[order], item[order], text[order]
+        first = np.flatnonzero(np.concatenate([[True], (np.diff(text) != 0) | (np.diff(item) != 0)]))
+        last = np.append(first[1:], len(at))
+        # tiles cover no more words than their seeds would side by side
+        enough = (last - first) * self.shortest >= least * self.words[item[first]]
+        for a, b in zip(first[enough], last[enough], strict=True):
             need = least * self.words[item[a]]
-            # tiles cover no more than all seeds together do
-            reach = np.unique(place[a:b])
+            own = self.in_order[self.begin[item[a]]:self.begin[item[a] + 1]]
+            reach = np.flatnonzero(np.isin(own, seeds[a:b]))
             if np.minimum(np.diff(reach, append=reach[-1] + self.shortest), self.shortest).sum() >= need:
-                covered = sum(n for n, _, _ in tiles(at[a:b], place[a:b], self.shortest))
+                covered = sum(n for n, _, _ in tiles((at[a:b], seeds[a:b]), (reach, own[reach]), self.shortest))
                 if covered >= need:
                     yield int(text[a]), int(item[a]), covered
 

@@ -159,6 +159,14 @@ def windows(hashes: np.ndarray, text: np.ndarray, size: int) -> tuple[np.ndarray
     return mixed(total[at]), at
 
 
+def running_hashes(values: np.ndarray) -> Callable[[np.ndarray, int], np.ndarray]:
+    """A function giving the hashes of ``values`` (64-bit hashes) from each place on, for any number of neighbours."""
+    up, down = _power_tables(len(values) + 1)
+    total = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * up[:len(values)], out=total[1:])
+    return lambda places, size: mixed((total[places + size] - total[places]) * down[places])
+
+
 def sums(values: np.ndarray, text: np.ndarray, n: int) -> np.ndarray:
     """Sum of ``values`` for each of ``n`` texts."""
     return np.bincount(text, weights=values, minlength=n)
