@@ -82,7 +82,7 @@ class TreeModel:
 
     nodes: DataFrame
     features: dict[int, list[str]]
-    label_col: str
+    label_col: str | Mapping[int, str]
     max_depth: int
     level_sizes: dict[int, int] = field(default_factory=dict)
 
@@ -138,10 +138,11 @@ def _feature_name(features: Mapping[int, Sequence[str]], tree_id: Column, slot:
     return F.element_at(F.element_at(lookup, tree_id), slot + 1)
 
 
-def _tree_vectors(features: Mapping[int, Sequence[str]], weights: Mapping[int, Column] | None = None) -> Column:
+def _tree_vectors(features: Mapping[int, Sequence[str]], weights: Mapping[int, Column] | None = None,
+                  labels: Mapping[int, str] | None = None) -> Column:
     """One (tree_id, vals) struct per tree: the row's values of that tree's features, as text.
 
-    With ``weights``, a ``w`` field holds the row's weight in that tree.
+    With ``weights`` and ``labels``, fields ``w`` and ``label`` hold the row's weight and label in that tree.
     """
     return F.array(
         *[
@@ -149,6 +150,7 @@ def _tree_vectors(features: Mapping[int, Sequence[str]], weights: Mapping[int, C
                 F.lit(t).alias("tree_id"),
                 F.array(*[F.col(f).cast("string") for f in features[t]]).alias("vals"),
                 *([weights[t].alias("w")] if weights else []),
+                *([F.col(labels[t]).alias("label")] if labels else []),
             )
             for t in sorted(features)
         ]
@@ -158,7 +160,7 @@ def _tree_vectors(features: Mapping[int, Sequence[str]], weights: Mapping[int, C
 def fit_trees(
     df: DataFrame,
     features: Sequence[str] | Mapping[int, Sequence[str]],
-    label_col: str,
+    label_col: str | Mapping[int, str],
     max_depth: int | Mapping[int, int] = 7,
     min_samples_leaf: int | Mapping[int, int] = 1,
     min_gain_ratio: float | Mapping[int, float] = 0.0,
@@ -169,7 +171,8 @@ def fit_trees(
 
     ``max_depth``, ``min_samples_leaf`` and ``min_gain_ratio`` take one value
     for all trees or a ``{tree_id: value}`` map, so a parameter sweep trains
-    all its trees in the same passes.  A NULL or empty label raises
+    all its trees in the same passes.  ``label_col`` takes such a map too, for trees
+    that predict different columns of one type.  A NULL or empty label raises
     ``ValueError``; ``labelled_rows`` keeps the rows that have one.
 
     A row counts once, ``weight_col`` times, or in tree ``t`` ``weights[t]`` times;
@@ -192,9 +195,9 @@ def fit_trees(
         weight = F.col(weight_col).cast("bigint") if weight_col else F.lit(1).cast("bigint")
         weights = dict.fromkeys(feats, weight)
     collapsed = (
-        df.select(F.explode(_tree_vectors(feats, weights)).alias("t"), F.col(label_col).alias("label"))
+        df.select(F.explode(_tree_vectors(feats, weights, _per_tree(label_col, list(feats)))).alias("t"))
         .where(F.col("t.w") > 0)
-        .groupBy(F.col("t.tree_id").alias("tree_id"), F.col("t.vals").alias("vals"), "label")
+        .groupBy(F.col("t.tree_id").alias("tree_id"), F.col("t.vals").alias("vals"), F.col("t.label").alias("label"))
         .agg(F.sum("t.w").alias("w"))
         .select(
             "tree_id",

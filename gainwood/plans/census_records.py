@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gainwood.operators.boosting import boost, boosted_metrics
+from gainwood.operators.tree import fit_trees, walk
 from gainwood.session import output_dir, write_table
 from gainwood.sources.census import CATEGORICAL, FEATURES, ID, LABEL, NEGATIVE, POSITIVE, prepared, respondents
 
@@ -51,3 +52,31 @@ def census_boosted_trees(spark: SparkSession, base_dir: str) -> DataFrame:
     write_table(nodes.join(F.broadcast(says), "tree_id"), output_dir(spark, "boosted-trees"))  # one row per tree
     return boosted_metrics(rows, says, LABEL, POSITIVE, NEGATIVE).select(
         "n_trees", "split", "error", "say", "tp", "fp", "fn", "tn", "precision", "recall", "accuracy", "f1")
+
+
+def fill_unknown(records: DataFrame, id_col: str, columns: list[str], features: list[str], max_depth: int = 7) -> DataFrame:
+    """``id_col``, ``columns`` with every unknown answer predicted from the other ``features``, and ``n_filled``.
+
+    An answer is unknown when it is NULL, empty or '?'.  Each column gets a tree grown on the rows that answer
+    it; all trees share their passes and see the answers as they were.  A column that nobody answers stays as
+    it is.  ``id_col`` is unique.
+    """
+    known = {c: ~F.coalesce(F.col(c), F.lit("")).isin("", "?") for c in columns}
+    answered = records.agg(*[F.count_if(k).alias(c) for c, k in known.items()], F.count(F.lit(1)).alias("_all")).first()
+    trees = {t: c for t, c in enumerate(columns) if 0 < answered[c] < answered["_all"]}
+    if not trees:
+        return records.select(id_col, *columns, F.lit(0).alias("n_filled"))
+    others = {t: [f for f in features if f != c] for t, c in trees.items()}
+    model = fit_trees(records, others, trees, max_depth, weights={t: F.when(known[c], F.lit(1).cast("bigint")) for t, c in trees.items()})
+    gaps = F.array_compact(F.array(*[F.when(~known[c], F.lit(t)) for t, c in trees.items()]))
+    asked = records.withColumn("_gaps", gaps).where(F.size("_gaps") > 0)
+    filled = walk(model, asked, [id_col, "_gaps"], trees_of="_gaps").groupBy(id_col).agg(
+        *[F.max(F.when(F.col("tree_id") == t, F.col("predicted"))).alias(f"_{c}") for t, c in trees.items()], F.count(F.lit(1)).cast("int").alias("n_filled"))
+    answers = [F.coalesce(f"_{c}", c).alias(c) if c in trees.values() else F.col(c) for c in columns]
+    return records.join(filled, id_col, "left").select(id_col, *answers, F.coalesce("n_filled", F.lit(0)).alias("n_filled"))
+
+
+def respondents_fill_unknown_answers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current person records with every unknown text answer filled in by a tree; the completed table is written."""
+    prep, _ = prepared(current_person_records(spark, base_dir))
+    return write_table(fill_unknown(prep, ID, CATEGORICAL, FEATURES), output_dir(spark, "completed-records"))
