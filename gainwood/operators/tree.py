@@ -26,16 +26,16 @@ depth 0 and all features):
 
 Training never moves rows to the driver.  Identical (features, label) rows
 collapse into weighted rows first; each pass then runs one aggregation over
-the rows still at open nodes (a count table keyed by node, feature, value and
+the rows at busy nodes (a count table keyed by node, feature, value and
 label), derives all decisions from that table, and routes the rows of
-splitting nodes to their children with a join against the split table.  Rows at finished nodes leave the
-loop.  The pass count is at most ``max_depth + 1`` however many nodes or trees
-there are.
+splitting nodes to their children with a join against the split table.  A child
+that few rows reach leaves the loop: all such nodes are finished in one last pass,
+which shuffles each row once (``gainwood.operators.subtrees``).
 """
 
 from __future__ import annotations
 
-import math
+import functools
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -44,11 +44,9 @@ from pyspark.sql import functions as F
 
 from gainwood.functions.expressions import xlogx
 from gainwood.operators.stats import node_summary, scores_from_sums, value_stats
+from gainwood.operators.subtrees import SUBTREE_ROWS, grow_subtrees
 from gainwood.session import cut_lineage, keep, remove_written, write_table
 
-# Nodes per file of a written node table.
-NODES_PER_FILE = 500_000
-
 NODE_COLUMNS = [
     "tree_id",
     "path",
@@ -115,7 +113,7 @@ class TreeModel:
         for row in spark.read.parquet(f"{path}/features").orderBy("tree_id", "position").collect():
             features.setdefault(row["tree_id"], []).append(row["feature"])
         nodes = spark.read.parquet(f"{path}/nodes")
-        sizes = {row["depth"]: row["count"] for row in nodes.groupBy("depth").count().collect()}
+        sizes = nodes_by_depth(nodes)
         return cls(nodes, features, label_col, max(sizes), sizes)
 
 
@@ -216,29 +214,27 @@ def fit_trees(
         raise ValueError(f"{label_col} holds NULL or empty labels: keep labelled rows only")
     written: list[DataFrame] = [frontier]
     levels: list[DataFrame] = []
-    level_sizes: dict[int, int] = {}
-    depth = 0
+    cached: list[DataFrame] = []
+    small: DataFrame | None = None
+    node = ["tree_id", "path"]
     while True:
         # A level's decisions are one row per node: small, cached rather than
         # written, and recomputable from the written frontier if a block is lost.
         decisions = keep(_level_decisions(frontier, feats, depths, leaf_sizes, ratios))
-        levels.append(decisions)
-        tally = decisions.agg(
-            F.count(F.lit(1)).alias("nodes"),
-            F.count_if(F.col("split")).alias("splits"),
-        ).first()
-        if depth == 0 and tally["nodes"] == 0:
+        cached.append(decisions)
+        levels.append(decisions.select(*NODE_COLUMNS).coalesce(1))
+        tally = decisions.agg(F.count(F.lit(1)).alias("nodes"), F.count_if("split").alias("splits")).first()
+        if tally["nodes"] == 0:
             raise ValueError("cannot fit a tree on an empty table")
-        level_sizes[depth] = tally["nodes"]
         if tally["splits"] == 0:
             break
         # Rows of splitting nodes move to their child; children of a
         # last-feature or pure split travel flagged as leaves, so the next pass
         # only summarises them.
         splitting = decisions.where("split").select(
-            "tree_id", "path", "split_slot", F.col("children_are_leaves").alias("_child_leaf")
+            *node, "split_slot", F.col("children_are_leaves").alias("_child_leaf")
         )
-        moved = frontier.join(splitting, on=["tree_id", "path"]).select(
+        moved = cut_lineage(frontier.join(splitting, on=node).select(
             "tree_id",
             F.array_append("path", F.element_at("vals", F.col("split_slot") + 1)).alias("path"),
             F.array_append("used", F.col("split_slot")).alias("used"),
@@ -246,22 +242,31 @@ def fit_trees(
             "vals",
             "label",
             "w",
-        )
-        frontier = cut_lineage(moved, "tree-rows")
-        written.append(frontier)
-        depth += 1
-
-    all_nodes = levels[0]
-    for lv in levels[1:]:
-        all_nodes = all_nodes.unionByName(lv)
-    # one output file per NODES_PER_FILE nodes instead of one per cached partition of every level
-    n_files = max(1, math.ceil(sum(level_sizes.values()) / NODES_PER_FILE))
-    all_nodes = cut_lineage(all_nodes.select(*NODE_COLUMNS).coalesce(n_files), "tree-nodes")
-    for lv in levels:
-        lv.unpersist()
+        ), "tree-rows")
+        written.append(moved)
+        # at most one node per SUBTREE_ROWS rows goes on here; the others are finished together
+        busy = keep(moved.groupBy(*node).count().where(F.col("count") > SUBTREE_ROWS).select(*node))
+        cached.append(busy)
+        going_on = busy.count() > 0
+        rest = moved.join(busy, node, "left_anti") if going_on else moved
+        small = rest if small is None else small.unionByName(rest)
+        if not going_on:
+            break
+        frontier = moved.join(busy, node, "left_semi")
+
+    if small is not None:
+        levels.append(grow_subtrees(small, feats, depths, leaf_sizes, ratios).select(*NODE_COLUMNS))
+    all_nodes = cut_lineage(functools.reduce(DataFrame.unionByName, levels), "tree-nodes")
+    for table in cached:
+        table.unpersist()
     for w in written:
         remove_written(spark, w)
-    return TreeModel(all_nodes, feats, label_col, max(depths.values()), level_sizes)
+    return TreeModel(all_nodes, feats, label_col, max(depths.values()), nodes_by_depth(all_nodes))
+
+
+def nodes_by_depth(nodes: DataFrame) -> dict[int, int]:
+    """How many nodes each depth has: one row per depth."""
+    return {r["depth"]: r["count"] for r in nodes.groupBy("depth").count().collect()}
 
 
 def _level_decisions(frontier: DataFrame, feats, depths, leaf_sizes, ratios) -> DataFrame:
@@ -331,9 +336,9 @@ def walk(model: TreeModel, df: DataFrame, keep_cols: Sequence[str], trees_of: st
     ``fell_back`` (true when the node has children but none matches the
     row's value, so the node's own majority is used).
 
-    One left join per depth against that depth's nodes.  Spark broadcasts levels
-    whose bytes stay under the session's threshold, and then the whole walk is
-    one pipelined stage with no shuffle.
+    One left join per depth against that depth's nodes, on a 64-bit hash of the path.  Spark broadcasts
+    levels whose bytes stay under the session's threshold, and then the whole walk is one pipelined
+    stage with no shuffle.
     """
     feats = model.features
     rows = df.select(*keep_cols, F.explode(_tree_vectors(feats)).alias("_t")).select(
@@ -341,42 +346,31 @@ def walk(model: TreeModel, df: DataFrame, keep_cols: Sequence[str], trees_of: st
     )
     if trees_of:
         rows = rows.where(F.array_contains(trees_of, F.col("tree_id")))
-    roots = model.nodes.where(F.col("depth") == 0).select(
-        "tree_id",
-        F.col("path").alias("node_path"),
-        F.col("split_slot").alias("_slot"),
-        F.col("prediction").alias("predicted"),
-    )
+    root = F.xxhash64(F.col("tree_id").cast("bigint"))
+    step = lambda key, value: F.xxhash64(key, value.isNull(), value)  # a hash passes over NULL itself
+    nodes = model.nodes.select("tree_id", "depth", F.col("split_slot").alias("_c_slot"), F.col("prediction").alias("_c_pred"), "path")
+    roots = nodes.where(F.col("depth") == 0).select("tree_id", F.col("_c_slot").alias("_slot"), F.col("_c_pred").alias("predicted"))
     # one root per tree: the size is bounded by the number of trees
-    state = rows.join(F.broadcast(roots), on="tree_id").withColumn("_stuck", F.lit(False))
-    max_level = max(model.level_sizes) if model.level_sizes else 0
-    for level in range(1, max_level + 1):
-        level_nodes = model.nodes.where(F.col("depth") == level).select(
-            F.col("tree_id").alias("_c_tree"),
-            F.slice("path", 1, level - 1).alias("_c_parent"),
-            F.element_at("path", level).alias("_c_branch"),
-            F.col("path").alias("_c_path"),
-            F.col("split_slot").alias("_c_slot"),
-            F.col("prediction").alias("_c_pred"),
-        )
+    state = rows.join(F.broadcast(roots), on="tree_id").withColumns({
+        "_key": root, "node_path": F.array().cast("array<string>"), "_stuck": F.lit(False)})
+    for level in range(1, max(model.level_sizes, default=0) + 1):
+        level_nodes = nodes.where(F.col("depth") == level).select(F.aggregate("path", root, step).alias("_c_key"), "_c_slot", "_c_pred")
         # rows still moving sit at a split node of depth level - 1
         moving = F.col("_slot").isNotNull() & ~F.col("_stuck")
-        # finished rows match no tree; a key of their own each spreads them over a shuffle
-        own_key = -1 - F.pmod(F.xxhash64(*keep_cols, "_vals"), F.lit(1 << 62))
-        cond = (
-            (F.when(moving, F.col("tree_id").cast("bigint")).otherwise(own_key) == F.col("_c_tree").cast("bigint"))
-            & (F.col("node_path") == F.col("_c_parent"))
-            & F.col("_c_branch").eqNullSafe(F.element_at("_vals", F.col("_slot") + 1))
-        )
-        joined = state.join(level_nodes, on=cond, how="left")
-        hit = F.col("_c_tree").isNotNull()
+        value = F.element_at("_vals", F.col("_slot") + 1)
+        # finished rows match no node; a key of their own each spreads them over a shuffle
+        own_key = F.xxhash64(*keep_cols, "_vals")
+        state = state.withColumns({"_moving": moving, "_value": value, "_next": F.when(moving, step(F.col("_key"), value)).otherwise(own_key)})
+        joined = state.join(level_nodes, (F.col("_next") == F.col("_c_key")) & F.col("_moving"), "left")
+        hit = F.col("_c_key").isNotNull()
         state = joined.select(
             *keep_cols,
             "tree_id",
             "_vals",
-            F.when(hit, F.col("_c_path")).otherwise(F.col("node_path")).alias("node_path"),
+            F.when(hit, F.col("_c_key")).otherwise(F.col("_key")).alias("_key"),
+            F.when(hit, F.concat("node_path", F.array("_value"))).otherwise(F.col("node_path")).alias("node_path"),
             F.when(hit, F.col("_c_slot")).otherwise(F.col("_slot")).alias("_slot"),
             F.when(hit, F.col("_c_pred")).otherwise(F.col("predicted")).alias("predicted"),
-            (F.col("_stuck") | (moving & ~hit)).alias("_stuck"),
+            (F.col("_stuck") | (F.col("_moving") & ~hit)).alias("_stuck"),
         )
     return state.select(*keep_cols, "tree_id", "predicted", "node_path", F.col("_stuck").alias("fell_back"))
