@@ -104,7 +104,7 @@ def quartile_cuts(
     """Exact 25th, 50th and 75th percentile cuts, one row per (group, column)."""
     q = exact_quantiles(df, columns, QUARTILES, group_cols, **kwargs)
     keys = [*group_cols, "feature"]
-    out = q.groupBy(*keys, "n").agg(
+    out = q.groupBy(*keys, F.col("n").cast("bigint").alias("n")).agg(
         *[F.max(F.when(F.col("p") == F.lit(p), F.col("value"))).alias(name)
           for p, name in zip(QUARTILES, ("q1", "q2", "q3"))]
     )
