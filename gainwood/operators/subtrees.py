@@ -19,8 +19,10 @@ from pyspark.sql import types as T
 
 from gainwood.functions.expressions import SCORE_DIGITS
 
-#: Nodes with at most this many different rows are finished in one task, and about as many rows are grown at a time.
-SUBTREE_ROWS = 1 << 16
+#: Nodes with at most this many different rows are finished in one task.
+SUBTREE_ROWS = 1 << 18
+#: Small nodes are grown side by side, about as many rows at a time.
+ROWS_AT_A_TIME = 1 << 16
 
 
 def grow_subtrees(rows: DataFrame, features: Mapping[int, Sequence[str]], max_depth: Mapping[int, int],
@@ -57,7 +59,7 @@ def _whole_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     for batch in batches:
         held.append(batch)
         n += batch.num_rows
-        if n < SUBTREE_ROWS:
+        if n < ROWS_AT_A_TIME:
             continue
         table = pa.Table.from_batches(held)
         node = table.column("node").to_numpy()
