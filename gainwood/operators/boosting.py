@@ -43,7 +43,7 @@ def boost(df: DataFrame, features: Sequence[str], label_col: str, positive: str,
     models, says = [], []
     for tree in range(1, n_trees + 1):
         model = fit_trees(state.where(train), {tree: features}, "_label", max_depth, min_samples_leaf=0, weights={tree: F.col("_weight") * F.col("n")})
-        walked = cut_lineage(walk(model, state, kept).select(*kept, "predicted"), "boosting-rows")
+        walked = cut_lineage(walk(model, state, kept, paths=False).select(*kept, "predicted"), "boosting-rows")
         wrong = F.col("predicted") != F.col("_label")
         mass, missed = walked.where(train).agg(F.sum(F.col("_weight") * F.col("n")), F.sum(F.when(wrong, F.col("_weight") * F.col("n")).otherwise(0.0))).first()
         error = min(max(missed / mass, LEAST_ERROR), 1 - LEAST_ERROR)

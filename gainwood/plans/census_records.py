@@ -70,7 +70,7 @@ def fill_unknown(records: DataFrame, id_col: str, columns: list[str], features:
     model = fit_trees(records, others, trees, max_depth, weights={t: F.when(known[c], F.lit(1).cast("bigint")) for t, c in trees.items()})
     gaps = F.array_compact(F.array(*[F.when(~known[c], F.lit(t)) for t, c in trees.items()]))
     asked = records.withColumn("_gaps", gaps).where(F.size("_gaps") > 0)
-    filled = walk(model, asked, [id_col, "_gaps"], trees_of="_gaps").groupBy(id_col).agg(
+    filled = walk(model, asked, [id_col, "_gaps"], trees_of="_gaps", paths=False).groupBy(id_col).agg(
         *[F.max(F.when(F.col("tree_id") == t, F.col("predicted"))).alias(f"_{c}") for t, c in trees.items()], F.count(F.lit(1)).cast("int").alias("n_filled"))
     answers = [F.coalesce(f"_{c}", c).alias(c) if c in trees.values() else F.col(c) for c in columns]
     return records.join(filled, id_col, "left").select(id_col, *answers, F.coalesce("n_filled", F.lit(0)).alias("n_filled"))

@@ -36,7 +36,7 @@ def fit_on_training(prep: DataFrame, features: Sequence[str], label_col: str, ma
 def predict_all(model: TreeModel, prep: DataFrame, features: Sequence[str], label_col: str) -> DataFrame:
     """``split``, ``actual`` and ``predicted`` for every prepared row (single tree)."""
     base = prep.select("split", F.col(label_col).alias("actual"), *features)
-    return walk(model, base, ["split", "actual"])
+    return walk(model, base, ["split", "actual"], paths=False)
 
 
 def tree_train_evaluate(df: DataFrame, id_col: str, features: Sequence[str], binned: Sequence[str],

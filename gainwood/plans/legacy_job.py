@@ -118,7 +118,7 @@ def legacy_train_evaluate(lines: DataFrame, max_depth: int = 7) -> DataFrame:
     )
     train = split_rows.where(F.col("split") == "train")
     model = fit_trees(train, features, "label", max_depth=max_depth)
-    scored = walk(model, split_rows.select("split", "id", "label", *features), ["split", "id", "label"])
+    scored = walk(model, split_rows.select("split", "id", "label", *features), ["split", "id", "label"], paths=False)
 
     joined = id_join_confusion(scored, ["split"], "id", "label", "predicted", POSITIVE, NEGATIVE)
     sizes = split_rows.groupBy("split").agg(

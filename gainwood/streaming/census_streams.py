@@ -160,7 +160,7 @@ def response_scores(stream: DataFrame, model: TreeModel, cuts: Mapping[str, tupl
 
     def score(batch: DataFrame, _batch_id: int) -> DataFrame:
         binned = bucketize(batch, dict(cuts)).select(*keep, *features)
-        return walk(model, binned, keep).select(*keep, "predicted")
+        return walk(model, binned, keep, paths=False).select(*keep, "predicted")
 
     sink = BatchTable(sink_dir, score)
     return [start(fresh, "response_scores", f"{checkpoint_dir}/scores", "append", sink, trigger)]
@@ -188,7 +188,7 @@ def model_monitor(stream: DataFrame, model: TreeModel, cuts: Mapping[str, tuple]
 
     def score(batch: DataFrame, batch_id: int) -> None:
         rows = bucketize(batch, dict(cuts)).select(id_col, time_col, F.col(label_col).alias("actual"), *features)
-        scored(walk(model, rows, [id_col, time_col, "actual"]).select(id_col, time_col, "actual", "predicted"), batch_id)
+        scored(walk(model, rows, [id_col, time_col, "actual"], paths=False).select(id_col, time_col, "actual", "predicted"), batch_id)
         written = batch.sparkSession.read.schema(f"{id_col} bigint, {time_col} timestamp, actual string, predicted string").parquet(f"{scored.root}/batch_id={batch_id}")
         counts = confusion_by_group(written.withColumn("week", monday_of(utc_date(F.col(time_col)))), ["week"], "actual", "predicted", positive, negative, extra=[F.count(F.lit(1)).alias("n_rows")])
         weeks(counts.select("week", "n_rows", *COUNT_COLUMNS), batch_id)

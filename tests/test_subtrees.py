@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from gainwood.operators import tree
+from gainwood.operators import descent, tree
 from gainwood.session import cut_lineage
 from tests.brute import fit, predict
 
@@ -35,6 +35,23 @@ def test_nodes_and_predictions_do_not_depend_on_where_nodes_are_finished(spark,
         assert (r["predicted"], tuple(r["node_path"]), r["fell_back"]) == predict(want, rows[r["id"]])
 
 
+@pytest.mark.parametrize("share", [1 / 3, 1 / 50])
+def test_rows_meet_the_lower_part_of_a_large_tree_in_one_shuffle(spark, monkeypatch, share):
+    rows = _rows(600)
+    df = spark.createDataFrame(rows, "id int, a string, b string, c string, d string, y string")
+    model = tree.fit_trees(df.where("id < 300"), {3: FEATURES, 5: FEATURES[:2]}, "y", max_depth=3)
+    want = sorted(map(repr, tree.walk(model, df, ["id", "y"]).collect()))
+    monkeypatch.setattr(tree, "BROADCAST_NODES", 10)
+    monkeypatch.setattr(tree, "TOP_SHARE", share)
+    monkeypatch.setattr(descent, "ROWS_AT_A_TIME", 100)
+    walked = tree.walk(model, df, ["id", "y"])
+    plan = walked._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "SortMergeJoin" not in plan
+    assert sorted(map(repr, walked.collect())) == want and any(r["fell_back"] for r in walked.collect())
+    short = tree.walk(model, df, ["id", "y"], paths=False)
+    assert sorted(map(repr, short.collect())) == sorted(map(repr, walked.drop("node_path").collect()))
+
+
 def test_rows_are_written_once_however_deep_the_tree(spark, monkeypatch):
     written = []
     monkeypatch.setattr(tree, "cut_lineage", lambda df, name: written.append(name) or cut_lineage(df, name))
