@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gainwood.functions.expressions import SCORE_DIGITS
+from gainwood.operators.codes import RowCodes
 
 #: Nodes with at most this many different rows are finished in one task.
 SUBTREE_ROWS = 1 << 18
@@ -26,11 +27,12 @@ ROWS_AT_A_TIME = 1 << 16
 
 
 def grow_subtrees(rows: DataFrame, features: Mapping[int, Sequence[str]], max_depth: Mapping[int, int],
-                  min_samples_leaf: Mapping[int, float], min_gain_ratio: Mapping[int, float]) -> DataFrame:
+                  min_samples_leaf: Mapping[int, float], min_gain_ratio: Mapping[int, float],
+                  codes: RowCodes | None = None) -> DataFrame:
     """The node table of all nodes that ``rows`` have reached and of those below them.
 
     ``rows`` hold ``tree_id``, ``path``, ``used`` (slots of the features on the path), ``leaf`` (the node may not
-    split), ``vals``, ``label`` and the weight ``w``.
+    split), ``vals`` (packed, if there are ``codes``), ``label`` and the weight ``w``.
     """
     trees = sorted(features)
     names = [list(features[t]) for t in trees]
@@ -45,7 +47,7 @@ def grow_subtrees(rows: DataFrame, features: Mapping[int, Sequence[str]], max_de
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _whole_nodes(batches):
-            yield from _grow(part, np.array(trees), names, *limits)
+            yield from _grow(part, np.array(trees), names, *limits, codes)
 
     # a hash leaves out NULL elements, so their places are hashed as well
     node = F.xxhash64("tree_id", "path", F.transform("path", lambda v: v.isNull())).alias("node")
@@ -71,12 +73,23 @@ def _whole_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
+def _numbered(vals: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Lists of values as a matrix of places in a list of all values, which places are filled, and that list."""
+    flat = vals.flatten().dictionary_encode()
+    values = pa.concat_arrays([flat.dictionary, pa.nulls(1, flat.dictionary.type)])  # NULL is the last
+    length = vals.value_lengths().to_numpy()
+    filled = np.arange(length.max()) < length[:, None]  # trees with fewer features leave columns empty
+    codes = np.zeros(filled.shape, np.int64)
+    codes[filled] = flat.indices.fill_null(len(values) - 1).to_numpy()
+    return codes, filled, values
+
+
 def _xlogx(n: np.ndarray) -> np.ndarray:
     return n * np.log(np.where(n > 0, n, 1.0))
 
 
 def _grow(rows: pa.Table, trees: np.ndarray, names: list[list[str]], max_depth: np.ndarray, leaf_size: np.ndarray,
-          least_ratio: np.ndarray) -> Iterator[pa.RecordBatch]:
+          least_ratio: np.ndarray, packed: RowCodes | None) -> Iterator[pa.RecordBatch]:
     """Node rows, a level at a time, of all nodes that ``rows`` belong to and of those below."""
     rows = rows.combine_chunks()
     column = {c: rows.column(c).combine_chunks() for c in rows.column_names}
@@ -86,14 +99,11 @@ def _grow(rows: pa.Table, trees: np.ndarray, names: list[list[str]], max_depth:
     labels, n_labels = classes.dictionary.take(order), len(order)
     label = np.argsort(order.to_numpy())[classes.indices.to_numpy()]
 
-    # values as numbers, NULL the last; trees with fewer features leave columns empty
-    flat = column["vals"].flatten().dictionary_encode()
-    values = pa.concat_arrays([flat.dictionary, pa.nulls(1, flat.dictionary.type)])
+    if packed:
+        codes, filled, values = packed.numbers(column["vals"], np.array([len(n) for n in names])[np.searchsorted(trees, column["tree_id"].to_numpy())])
+    else:
+        codes, filled, values = _numbered(column["vals"])
     n_values = len(values)
-    length = column["vals"].value_lengths().to_numpy()
-    filled = np.arange(length.max()) < length[:, None]
-    codes = np.zeros(filled.shape, np.int64)
-    codes[filled] = flat.indices.fill_null(n_values - 1).to_numpy()
 
     _, first, node = np.unique(column["node"].to_numpy(), return_index=True, return_inverse=True)
     tree = np.searchsorted(trees, column["tree_id"].to_numpy()[first])

@@ -25,7 +25,7 @@ depth 0 and all features):
    children are scored on the next pass.
 
 Training never moves rows to the driver.  Identical (features, label) rows
-collapse into weighted rows first; each pass then runs one aggregation over
+collapse into weighted rows first, their values packed into numbers (``gainwood.operators.codes``); each pass then runs one aggregation over
 the rows at busy nodes (a count table keyed by node, feature, value and
 label), derives all decisions from that table, and routes the rows of
 splitting nodes to their children with a join against the split table.  A child
@@ -43,6 +43,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gainwood.functions.expressions import xlogx
+from gainwood.operators.codes import RowCodes, row_codes
 from gainwood.operators.descent import descend
 from gainwood.operators.stats import node_summary, scores_from_sums, value_stats
 from gainwood.operators.subtrees import SUBTREE_ROWS, grow_subtrees
@@ -143,8 +144,8 @@ def _feature_name(features: Mapping[int, Sequence[str]], tree_id: Column, slot:
 
 
 def _tree_vectors(features: Mapping[int, Sequence[str]], weights: Mapping[int, Column] | None = None,
-                  labels: Mapping[int, str] | None = None) -> Column:
-    """One (tree_id, vals) struct per tree: the row's values of that tree's features, as text.
+                  labels: Mapping[int, str] | None = None, codes: RowCodes | None = None) -> Column:
+    """One (tree_id, vals) struct per tree: the row's values of that tree's features, as text or packed by ``codes``.
 
     With ``weights`` and ``labels``, fields ``w`` and ``label`` hold the row's weight and label in that tree.
     """
@@ -152,7 +153,7 @@ def _tree_vectors(features: Mapping[int, Sequence[str]], weights: Mapping[int, C
         *[
             F.struct(
                 F.lit(t).alias("tree_id"),
-                F.array(*[F.col(f).cast("string") for f in features[t]]).alias("vals"),
+                (codes.pack(features[t]) if codes else F.array(*[F.col(f).cast("string") for f in features[t]])).alias("vals"),
                 *([weights[t].alias("w")] if weights else []),
                 *([F.col(labels[t]).alias("label")] if labels else []),
             )
@@ -198,8 +199,9 @@ def fit_trees(
     if weights is None:
         weight = F.col(weight_col).cast("bigint") if weight_col else F.lit(1).cast("bigint")
         weights = dict.fromkeys(feats, weight)
+    codes = row_codes(df, sorted({f for names in feats.values() for f in names}))
     collapsed = (
-        df.select(F.explode(_tree_vectors(feats, weights, _per_tree(label_col, list(feats)))).alias("t"))
+        (codes.numbered(df) if codes else df).select(F.explode(_tree_vectors(feats, weights, _per_tree(label_col, list(feats)), codes)).alias("t"))
         .where(F.col("t.w") > 0)
         .groupBy(F.col("t.tree_id").alias("tree_id"), F.col("t.vals").alias("vals"), F.col("t.label").alias("label"))
         .agg(F.sum("t.w").alias("w"))
@@ -226,7 +228,7 @@ def fit_trees(
     while True:
         # A level's decisions are one row per node: small, cached rather than
         # written, and recomputable from the written frontier if a block is lost.
-        decisions = keep(_level_decisions(frontier, feats, depths, leaf_sizes, ratios))
+        decisions = keep(_level_decisions(frontier, feats, depths, leaf_sizes, ratios, codes))
         cached.append(decisions)
         levels.append(decisions.select(*NODE_COLUMNS).coalesce(1))
         tally = decisions.agg(F.count(F.lit(1)).alias("nodes"), F.count_if("split").alias("splits")).first()
@@ -240,9 +242,10 @@ def fit_trees(
         splitting = decisions.where("split").select(
             *node, "split_slot", F.col("children_are_leaves").alias("_child_leaf")
         )
+        vals = _texts(codes, feats)
         moved = cut_lineage(frontier.join(splitting, on=node).select(
             "tree_id",
-            F.array_append("path", F.element_at("vals", F.col("split_slot") + 1)).alias("path"),
+            F.concat("path", F.array(F.element_at(vals, F.col("split_slot") + 1))).alias("path"),
             F.array_append("used", F.col("split_slot")).alias("used"),
             F.col("_child_leaf").alias("leaf"),
             "vals",
@@ -261,7 +264,7 @@ def fit_trees(
         frontier = moved.join(busy, node, "left_semi")
 
     if small is not None:
-        levels.append(grow_subtrees(small, feats, depths, leaf_sizes, ratios).select(*NODE_COLUMNS))
+        levels.append(grow_subtrees(small, feats, depths, leaf_sizes, ratios, codes).select(*NODE_COLUMNS))
     all_nodes = cut_lineage(functools.reduce(DataFrame.unionByName, levels), "tree-nodes")
     for table in cached:
         table.unpersist()
@@ -275,7 +278,12 @@ def nodes_by_depth(nodes: DataFrame) -> dict[int, int]:
     return {r["depth"]: r["count"] for r in nodes.groupBy("depth").count().collect()}
 
 
-def _level_decisions(frontier: DataFrame, feats, depths, leaf_sizes, ratios) -> DataFrame:
+def _texts(codes: RowCodes | None, feats: Mapping[int, Sequence[str]]) -> Column:
+    """The values of a row's features as text."""
+    return codes.unpack(F.col("vals"), max(map(len, feats.values()))) if codes else F.col("vals")
+
+
+def _level_decisions(frontier: DataFrame, feats, depths, leaf_sizes, ratios, codes: RowCodes | None) -> DataFrame:
     """All node rows of one depth, with each open node's split decision, from its rows.
 
     One job: label totals per node, the count table of open features per
@@ -284,13 +292,14 @@ def _level_decisions(frontier: DataFrame, feats, depths, leaf_sizes, ratios) ->
     never gathered in one task.
     """
     node_keys = ["tree_id", "path", "n_open", "leaf"]
-    rows = frontier.withColumn("n_open", F.size("vals") - F.size("used"))
+    n_features = _lookup({t: len(names) for t, names in feats.items()}, F.col("tree_id"))
+    rows = frontier.withColumn("n_open", n_features - F.size("used"))
     labels = rows.groupBy(*node_keys, "label").agg(F.sum("w").alias("n"))
     summary = node_summary(labels, node_keys)
     cells = (
         rows.where(~F.col("leaf"))
-        .select(*node_keys, "label", "w", "used", F.posexplode("vals").alias("slot", "value"))
-        .where(~F.array_contains(F.col("used"), F.col("slot")))
+        .select(*node_keys, "label", "w", "used", F.posexplode(_texts(codes, feats)).alias("slot", "value"))
+        .where(~F.array_contains(F.col("used"), F.col("slot")) & (F.col("slot") < n_features))
         .groupBy(*node_keys, "slot", "value", "label")
         .agg(F.sum("w").alias("n"))
     )

@@ -37,6 +37,7 @@ from gainwood.operators.metrics import COUNT_COLUMNS, confusion_by_group, with_m
 from gainwood.operators.prepare import bucketize
 from gainwood.operators.stats import count_table_scores
 from gainwood.operators.tree import TreeModel, fit_trees, walk
+from gainwood.session import cut_lineage, remove_written
 from gainwood.streaming.sinks import BatchTable, latest_batch, latest_per_key, start
 
 SCORE_COLUMNS = ["feature", "cond_entropy", "gain", "split_info", "gain_ratio"]
@@ -128,8 +129,10 @@ def tree_refit(stream: DataFrame, features: Sequence[str], checkpoint_dir: str,
     combos = train.groupBy(*features, label_col).agg(F.count(F.lit(1)).alias("_n"))
 
     def refit(batch: DataFrame, _batch_id: int) -> DataFrame:
-        model = fit_trees(batch, list(features), label_col, max_depth, min_samples_leaf, min_gain_ratio,
+        counts = cut_lineage(batch, "stream-rows")  # the fit reads them twice, the state is read once
+        model = fit_trees(counts, list(features), label_col, max_depth, min_samples_leaf, min_gain_ratio,
                           weight_col="_n")
+        remove_written(batch.sparkSession, counts)
         return model.node_table()
 
     sink = BatchTable(sink_dir, refit)

@@ -3,8 +3,9 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from gainwood.operators import descent, tree
+from gainwood.operators import codes, descent, tree
 from gainwood.session import cut_lineage
 from tests.brute import fit, predict
 
@@ -58,3 +59,30 @@ def test_rows_are_written_once_however_deep_the_tree(spark, monkeypatch):
     df = spark.createDataFrame(_rows(600), "id int, a string, b string, c string, d string, y string")
     assert max(tree.fit_trees(df, FEATURES, "y").level_sizes) > 2
     assert written == ["tree-rows", "tree-rows", "tree-nodes"]  # as read, below the root, and the result
+
+
+@pytest.mark.parametrize("at_once", [1 << 16, 50])
+def test_rows_are_packed_unless_a_feature_has_many_values(spark, monkeypatch, at_once):
+    monkeypatch.setattr(tree, "SUBTREE_ROWS", at_once)
+    written = []
+    monkeypatch.setattr(tree, "cut_lineage", lambda df, name: written.append(df.schema["vals"].dataType.elementType.typeName() if "vals" in df.columns else name) or cut_lineage(df, name))
+    df = spark.createDataFrame(_rows(600), "id int, a string, b string, c string, d string, y string")
+    nodes = []
+    for most in (40, 39):  # d has 40 values
+        monkeypatch.setattr(codes, "MOST_VALUES", most)
+        model = tree.fit_trees(df, {1: FEATURES, 4: ["d", "b"]}, "y", max_depth=2)
+        nodes.append(sorted(map(repr, model.node_table().collect())))
+        assert {*written} == {"long" if most == 40 else "string", "tree-nodes"}
+        written.clear()
+    assert nodes[0] == nodes[1]
+
+
+def test_packed_values_come_back_from_several_integers(spark):
+    rows = [{f"f{k}": None if (i + k) % 7 == 0 else f"v{i * (k + 1) % 300}" for k in range(9)} for i in range(300)]
+    names = list(rows[0])
+    df = spark.createDataFrame(rows, ", ".join(f"{f} string" for f in names))
+    found = codes.row_codes(df, names)
+    packed = found.numbered(df).select(F.array(*names).alias("want"), found.pack(names).alias("row"))
+    assert packed.where("size(row) = 2").count() == 300
+    back = packed.select("want", found.unpack(F.col("row"), 9).alias("got"))
+    assert back.where("want <=> got").count() == 300
