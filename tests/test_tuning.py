@@ -10,9 +10,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from gainwood.operators import pruning
 from gainwood.operators.pruning import limited_predictions, prune, stop_counts
 from gainwood.operators.tree import fit_trees, walk
 from gainwood.plans import census_tuning
+from gainwood.session import cut_lineage
 from gainwood.sources.census import FEATURES, ID, LABEL, NEGATIVE, POSITIVE, prepared_respondents
 from tests import brute
 
@@ -62,6 +64,17 @@ def test_prune_equals_plain_pruning(spark, held_out):
     assert {r["id"]: r["predicted"] for r in walked} == {r["id"]: brute.predict(want, r)[0] for r in rows}
 
 
+def test_large_trees_are_pruned_without_broadcasts(spark, monkeypatch):
+    plans = {}
+    monkeypatch.setattr(pruning, "MOST_BROADCAST", 0)
+    monkeypatch.setattr(pruning, "cut_lineage", lambda df, name: plans.update({name: df._jdf.queryExecution().executedPlan().toString()}) or cut_lineage(df, name))
+    rows = random_rows(400, 3)
+    model = fit_trees(table(spark, rows[:300]), list("abcd"), "label", max_depth=2)
+    prune(model, table(spark, rows[300:]), "label")
+    plans.pop("stop-counts")  # rows meet the top of the tree by broadcasts
+    assert len(plans) == 3 and not any("Broadcast" in plan for plan in plans.values())
+
+
 def test_limits_read_off_a_tree_equal_fits_under_them(spark):
     rows, features = random_rows(400, 5), list("abcd")
     limits = [(depth, ratio) for depth in (0, 1, 2, 4) for ratio in (0.0, 0.01, 0.1)]
