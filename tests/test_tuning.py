@@ -71,8 +71,9 @@ def test_large_trees_are_pruned_without_broadcasts(spark, monkeypatch):
     rows = random_rows(400, 3)
     model = fit_trees(table(spark, rows[:300]), list("abcd"), "label", max_depth=2)
     prune(model, table(spark, rows[300:]), "label")
+    limited_predictions(model, [(1, 0.0)])
     plans.pop("stop-counts")  # rows meet the top of the tree by broadcasts
-    assert len(plans) == 3 and not any("Broadcast" in plan for plan in plans.values())
+    assert len(plans) == 5 and not any("Broadcast" in plan for plan in plans.values())
 
 
 def test_limits_read_off_a_tree_equal_fits_under_them(spark):
